@@ -1,17 +1,22 @@
 import os
 import sys
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tidepool.session import build_session  # noqa: E402
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from tidepool.session import build_session
+
     work = tempfile.mkdtemp(prefix="tidepool-test-")
     session = build_session(
         "local[4]",

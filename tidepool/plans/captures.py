@@ -51,3 +51,41 @@ def capture_round_trip_check(spark: SparkSession, base: str, snapshot_size: int
                              segment_size: int = ops.DEFAULT_SEGMENT_SIZE) -> DataFrame:
     """Per valid capture: cut, frame, verify and reassemble, then compare digests."""
     return round_trip(_captures(spark, base), snapshot_size, segment_size)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Widths:
+# cu8 1, cs8 1, cs16 2, cf32 4 bytes; default snapshot size 104857600 bytes.
+_CATALOG_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, path, length, format, sample_rate, start_time FROM captures),
+w AS (SELECT *, CASE format WHEN 'cu8' THEN 1 WHEN 'cs8' THEN 1 WHEN 'cs16' THEN 2 WHEN 'cf32' THEN 4 END AS width FROM c),
+r AS (
+  SELECT *, CASE WHEN width IS NULL THEN 'unknown_format'
+                 WHEN sample_rate IS NULL OR sample_rate <= 0 THEN 'bad_sample_rate'
+                 WHEN start_time IS NULL THEN 'no_start_time' END AS reason
+  FROM w
+)
+"""
+
+CAPTURE_CATALOG_SQL = _CATALOG_SQL + """
+SELECT capture_id, path, length, format, CAST(width AS INTEGER) AS width, sample_rate, start_time,
+       reason IS NULL AS valid, reason
+FROM r
+"""
+
+SNAPSHOT_PLAN_SQL = _CATALOG_SQL + """
+, p AS (
+  SELECT capture_id, width, length, start_time, sample_rate,
+         CAST(104857600 - 104857600 % width AS BIGINT) AS aligned_size
+  FROM r WHERE reason IS NULL
+), q AS (
+  SELECT *, (aligned_size = 0 OR length = 0) AS empty,
+         CAST(CASE WHEN aligned_size = 0 OR length = 0 THEN 0 ELSE (length + aligned_size - 1) // aligned_size END AS BIGINT) AS snapshots
+  FROM p
+)
+SELECT capture_id, CAST(width AS INTEGER) AS width, aligned_size, snapshots,
+       length - (snapshots - 1) * aligned_size AS last_length,
+       CASE WHEN NOT empty THEN make_timestamp(CAST(round(start_time * 1000000.0) AS BIGINT)) END AS first_time,
+       CASE WHEN NOT empty THEN make_timestamp(CAST(round((start_time + CAST((snapshots - 1) * aligned_size AS DOUBLE)
+            / CAST(width AS DOUBLE) / CAST(sample_rate AS DOUBLE)) * 1000000.0) AS BIGINT)) END AS last_time
+FROM q
+"""

@@ -62,3 +62,23 @@ def feed_record_word_count(spark: SparkSession, base: str, stream: str = "market
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "ops")]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+FEED_RECORD_WORD_COUNT_SQL = """
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, data FROM records WHERE stream = 'market-feed'),
+t AS (SELECT try(decode(data)) AS txt FROM d)
+SELECT w AS word, count(*) AS count FROM (SELECT unnest(string_split(txt, ' ')) AS w FROM t WHERE txt IS NOT NULL)
+GROUP BY w
+"""
+
+LATE_FEED_RESPONSES_SQL = """
+WITH r AS (SELECT DISTINCT response_id, fetched_at, landed_at FROM feed_responses),
+l AS (
+  SELECT a.response_id, a.fetched_at, a.landed_at,
+         (SELECT min(b.landed_at) FROM r b WHERE b.fetched_at > a.fetched_at) AS later_landed
+  FROM r a
+)
+SELECT response_id, fetched_at, landed_at, later_landed, epoch_us(landed_at) - epoch_us(fetched_at) AS lag_us
+FROM l WHERE landed_at > later_landed
+"""

@@ -40,3 +40,29 @@ def log_sample_fraction(spark: SparkSession, base: str, fraction: float = 0.1, s
 def sampled_status_counts(spark: SparkSession, base: str, fraction: float = 0.1, seed: int | None = 11) -> DataFrame:
     """Lines per status estimated from a ten percent sample."""
     return ops.sampled_status_counts(_lines(spark, base), fraction, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Fields are the
+# pieces between single spaces; field 7 is the path and field 11 the status (0-based).
+_FIELDS_SQL = """
+WITH f AS (SELECT path, line_no, value, string_split(value, ' ') AS fs FROM log_lines)
+"""
+
+LOG_FIELD_PICK_SQL = _FIELDS_SQL + """
+SELECT path, line_no, fs[8] AS request_path, fs[12] AS status FROM f WHERE len(fs) >= 12
+"""
+
+LOG_LINE_QUARANTINE_SQL = _FIELDS_SQL + """
+SELECT path, line_no, value, CAST(len(fs) AS INTEGER) AS fields FROM f WHERE len(fs) < 12
+"""
+
+SORTED_LOG_PAIRS_SQL = _FIELDS_SQL + """
+SELECT row_number() OVER (ORDER BY status, path) AS position, status, path
+FROM (SELECT DISTINCT fs[12] AS status, fs[8] AS path FROM f WHERE len(fs) >= 12)
+"""
+
+LOG_PATH_STATUS_REPORT_SQL = _FIELDS_SQL + """
+SELECT status, list({'status': status, 'path': path} ORDER BY path) AS pairs, count(*) AS n_pairs
+FROM (SELECT DISTINCT fs[12] AS status, fs[8] AS path FROM f WHERE len(fs) >= 12)
+GROUP BY status
+"""

@@ -31,3 +31,23 @@ def number_subtract(spark: SparkSession, base: str, a: str = "odd", b: str = "fi
 def number_sample_n(spark: SparkSession, base: str, set: str = "odd", n: int = 3, seed: int | None = 7) -> DataFrame:
     """Exactly min(n, size) members drawn without replacement."""
     return sample_n(_set(spark, base, set), n, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+NUMBER_UNION_SQL = """
+SELECT value FROM number_sets WHERE set_name = 'odd'
+UNION ALL
+SELECT value FROM number_sets WHERE set_name = 'fib'
+"""
+
+NUMBER_INTERSECTION_SQL = """
+SELECT value FROM number_sets WHERE set_name = 'odd'
+INTERSECT
+SELECT value FROM number_sets WHERE set_name = 'fib'
+"""
+
+NUMBER_SUBTRACT_SQL = """
+SELECT a.value FROM number_sets a
+WHERE a.set_name = 'odd'
+  AND NOT EXISTS (SELECT 1 FROM number_sets b WHERE b.set_name = 'fib' AND b.value IS NOT DISTINCT FROM a.value)
+"""

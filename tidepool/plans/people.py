@@ -40,3 +40,17 @@ def roster_people_rows(spark: SparkSession, base: str) -> DataFrame:
 def roster_tag_people(spark: SparkSession, base: str, tag: str = "stream") -> DataFrame:
     """Full names of roster people tagged ``tag``."""
     return ops.roster_names_with_tag(read_table(spark, base, "roster_docs"), tag)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+POSITION_FULL_NAMES_SQL = """
+SELECT fname || ' ' || lname AS full_name FROM people WHERE pos = 'president'
+"""
+
+PEOPLE_WITH_TAG_SQL = """
+SELECT fname || ' ' || lname AS full_name FROM people WHERE coalesce(list_contains(tags, 'stream'), false)
+"""
+
+DISTINCT_PEOPLE_SQL = """
+SELECT fname, mi, lname, pos, tags, count(*) AS copies FROM people GROUP BY ALL
+"""

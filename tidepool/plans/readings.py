@@ -35,3 +35,22 @@ def reading_sum_strict(spark: SparkSession, base: str, station: str | None = Non
 def reading_sum_fold(spark: SparkSession, base: str, station: str | None = None) -> DataFrame:
     """Sum of a station's readings, 0.0 when there are none."""
     return fold_sum(_station(spark, base, station), "celsius", 0.0)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+FAHRENHEIT_READINGS_SQL = """
+SELECT reading_id, celsius, CAST(1.8 AS DOUBLE) * celsius + 32.0 AS fahrenheit FROM readings
+"""
+
+DISTINCT_CELSIUS_SQL = """
+SELECT CASE WHEN celsius = 0 THEN 0.0 ELSE celsius END AS celsius, count(*) AS readings
+FROM readings WHERE celsius IS NOT NULL GROUP BY 1
+"""
+
+READING_SUM_STRICT_SQL = """
+SELECT sum(celsius) AS total, count(celsius) AS n FROM readings WHERE celsius IS NOT NULL
+"""
+
+READING_SUM_FOLD_SQL = """
+SELECT coalesce(sum(celsius), 0.0) AS total, count(celsius) AS n FROM readings WHERE celsius IS NOT NULL
+"""

@@ -88,3 +88,68 @@ def hourly_top_words(spark: SparkSession, base: str, k: int = 10, stream: str =
     words = texts.select(F.date_trunc("hour", "arrival_ts").alias("hour"), F.explode(split_whitespace("text")).alias("token"))
     counts = word_count(words, by=["hour"])
     return top_words_per_group(counts, "hour", k)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Times are
+# taken in UTC.
+RECORD_TEXT_DECODE_SQL = """
+WITH d AS (SELECT DISTINCT ON (stream, shard_id, seq) stream, shard_id, seq, data FROM records)
+SELECT stream, shard_id, seq, try(decode(data)) AS text, try(decode(data)) IS NOT NULL AS valid FROM d
+"""
+
+SHARD_TRAFFIC_SUMMARY_SQL = """
+WITH r AS (
+  SELECT stream, shard_id, seq, count(*) AS n, max(octet_length(data)) AS b,
+         min(arrival_ts) AS a0, max(arrival_ts) AS a1
+  FROM records GROUP BY stream, shard_id, seq
+), k AS (
+  SELECT stream, shard_id, count(DISTINCT partition_key) AS partition_keys FROM records GROUP BY stream, shard_id
+)
+SELECT r.stream, r.shard_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS redelivered, CAST(sum(b) AS BIGINT) AS bytes,
+       min(seq) AS first_seq, max(seq) AS last_seq, min(a0) AS first_arrival, max(a1) AS last_arrival,
+       any_value(k.partition_keys) AS partition_keys
+FROM r JOIN k USING (stream, shard_id)
+GROUP BY r.stream, r.shard_id
+"""
+
+SHARD_MINUTE_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, timezone('UTC', arrival_ts) AS ts, octet_length(data) AS b FROM records),
+s AS (SELECT stream, shard_id, date_trunc('second', ts) AS sec, count(*) AS n, sum(b) AS sb FROM d GROUP BY ALL)
+SELECT stream, shard_id, date_trunc('minute', sec) AS minute, CAST(sum(n) AS BIGINT) AS records,
+       CAST(sum(sb) AS BIGINT) AS bytes, CAST(max(sb) AS BIGINT) AS peak_second_bytes, max(sb) > 1048576 AS over_ceiling
+FROM s GROUP BY ALL
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, arrival_ts FROM records),
+w AS (
+  SELECT *, max(arrival_ts) OVER (PARTITION BY stream, shard_id ORDER BY seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM d
+)
+SELECT stream, shard_id, seq, arrival_ts, prior_max, epoch_us(prior_max) - epoch_us(arrival_ts) AS lag_us
+FROM w WHERE arrival_ts < prior_max
+"""
+
+INTERVAL_WORD_COUNT_SQL = """
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, arrival_ts, data FROM records WHERE stream = 'ops-text'),
+t AS (SELECT date_trunc('second', timezone('UTC', arrival_ts)) AS ws, try(decode(data)) AS txt FROM d)
+SELECT ws AS window_start, w AS word, count(*) AS count
+FROM (SELECT ws, unnest(string_split(txt, ' ')) AS w FROM t WHERE txt IS NOT NULL)
+GROUP BY ALL
+"""
+
+HOURLY_TOP_WORDS_SQL = r"""
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, arrival_ts, data FROM records WHERE stream = 'ops-text'),
+t AS (SELECT date_trunc('hour', timezone('UTC', arrival_ts)) AS hour, try(decode(data)) AS txt FROM d),
+w AS (
+  SELECT hour, unnest(list_filter(regexp_split_to_array(txt,
+    '[\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'),
+    lambda x: x <> '')) AS word
+  FROM t WHERE txt IS NOT NULL
+),
+c AS (SELECT hour, word, count(*) AS count FROM w GROUP BY ALL),
+r AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count FROM c)
+SELECT hour, rank, word, count FROM r WHERE rank <= 10
+"""
