@@ -20,7 +20,7 @@ def read_existing(spark: SparkSession, path: str, stream: str) -> DataFrame | No
     from py4j.protocol import Py4JJavaError
 
     try:
-        df = spark.read.schema(RECORD).parquet(path)
+        df = spark.read.parquet(path).select(*[f.name for f in RECORD.fields])
     except Py4JJavaError:
         return None
     except Exception as exc:  # a missing folder raises an AnalysisException
