@@ -89,3 +89,8 @@ SELECT capture_id, CAST(width AS INTEGER) AS width, aligned_size, snapshots,
             / CAST(width AS DOUBLE) / CAST(sample_rate AS DOUBLE)) * 1000000.0) AS BIGINT)) END AS last_time
 FROM q
 """
+
+
+def capture_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Captures that cannot be cut, with the reason."""
+    return ops.quarantined_captures(_captures(spark, base))

@@ -82,3 +82,8 @@ l AS (
 SELECT response_id, fetched_at, landed_at, later_landed, epoch_us(landed_at) - epoch_us(fetched_at) AS lag_us
 FROM l WHERE landed_at > later_landed
 """
+
+
+def feed_response_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Responses that are not JSON objects, with their kind, kept out of the feed streams."""
+    return ops.quarantined_responses(_responses(spark, base))

@@ -54,3 +54,8 @@ SELECT fname || ' ' || lname AS full_name FROM people WHERE coalesce(list_contai
 DISTINCT_PEOPLE_SQL = """
 SELECT fname, mi, lname, pos, tags, count(*) AS copies FROM people GROUP BY ALL
 """
+
+
+def roster_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Roster documents that are not JSON objects with a people array."""
+    return ops.roster_quarantine(read_table(spark, base, "roster_docs"))

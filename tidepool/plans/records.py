@@ -153,3 +153,9 @@ c AS (SELECT hour, word, count(*) AS count FROM w GROUP BY ALL),
 r AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count FROM c)
 SELECT hour, rank, word, count FROM r WHERE rank <= 10
 """
+
+
+def record_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Record rows refused by the loader, with the first null column as the reason."""
+    _, quarantine = src.validate_records(_records(spark, base))
+    return quarantine.select("stream", "shard_id", "seq", "partition_key", "arrival_ts", "reason")

@@ -84,3 +84,20 @@ def stored_manifest_merge(spark: SparkSession, base: str) -> DataFrame:
     """The manifest store with the headers accepted now upserted by id."""
     acc = ops.accepted_snapshots(_frames(spark, base, with_payload=False).withColumn("payload", F.lit(None).cast("binary")))
     return ops.merge_manifest_store(read_table(spark, base, "stored_manifests"), acc)
+
+
+def snapshot_transfer_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: frames opened, records and bytes by role (header, segment, skipped).
+
+    The transfer ledger of the capture stream: what was framed as headers and
+    segments and what the consumer skipped between frames.
+    """
+    labels = ops.frame_labels(_records(spark, base))
+    return labels.groupBy("stream", "shard_id").agg(
+        F.count(F.when(F.col("kind") == "header", 1)).alias("frames"),
+        F.count(F.when(F.col("kind") == "segment", 1)).alias("segment_records"),
+        F.count(F.when(F.col("kind") == "skipped", 1)).alias("skipped_records"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "header", F.col("bytes"))), F.lit(0)).alias("header_bytes"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "segment", F.col("bytes"))), F.lit(0)).alias("segment_bytes"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "skipped", F.col("bytes"))), F.lit(0)).alias("skipped_bytes"),
+    )
