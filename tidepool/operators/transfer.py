@@ -48,11 +48,17 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
     headers, members = assign_frames(ranked, cands, chunk_rows, timeout_seconds)
     headers = stage(headers)
 
+    # One pass over the segment records: join them to their bytes on the record key,
+    # drop redelivered copies on that same partitioning, then count, sum and
+    # concatenate per frame in index order.
     located = members.join(ranked.select(*SHARD, "rank", "seq", "arrival_ts", "bytes"), on=[*SHARD, "rank"])
-    parts = located.groupBy(*SHARD, "attempt").agg(
+    data = records.select(*RECORD_KEY, "data")
+    joined = located.join(data, on=RECORD_KEY).dropDuplicates(RECORD_KEY)
+    parts = joined.groupBy(*SHARD, "attempt").agg(
         F.count(F.lit(1)).alias("segments_received"),
         F.sum("bytes").alias("bytes_received"),
         F.max("arrival_ts").alias("last_segment_arrival"),
+        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index)").alias("payload"),
     )
     head = headers.join(ranked.select(*SHARD, "rank", "arrival_ts"), on=[*SHARD, "rank"]).select(
         *SHARD,
@@ -69,18 +75,9 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
         F.coalesce("segments_received", F.lit(0)).cast("long").alias("segments_received"),
         F.coalesce("bytes_received", F.lit(0)).cast("long").alias("bytes_received"),
         F.greatest("header_arrival", "last_segment_arrival").alias("last_arrival"),
+        "payload",
     )
     full = F.col("segments_received") == F.col("segments_expected")
-
-    # Payload bytes: join the segment rows to the record bytes on the record key, drop
-    # redelivered copies on the same partitioning, then concatenate in index order.
-    seg_rows = located.select(*SHARD, "seq", "attempt", "segment_index")
-    data = records.select(*RECORD_KEY, "data")
-    joined = seg_rows.join(data, on=RECORD_KEY).dropDuplicates(RECORD_KEY)
-    payloads = joined.groupBy(*SHARD, "attempt").agg(
-        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index)").alias("payload")
-    )
-    frames = frames.join(payloads, on=[*SHARD, "attempt"], how="left")
     actual = F.when(full, F.sha2(F.coalesce(F.col("payload"), F.lit(b"").cast("binary")), 256))
     frames = frames.withColumn("checksum_actual", actual).withColumn(
         "status",
@@ -96,18 +93,15 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
 
 
 def mark_accepted(frames: DataFrame) -> DataFrame:
-    """``accepted`` is true only on the lowest-attempt complete frame of each snapshot id."""
-    best = frames.where(F.col("status") == "complete").groupBy("snapshot_id").agg(
-        F.min(F.struct("attempt", "shard_id", "stream")).alias("_best")
-    )
-    marked = frames.join(best, on="snapshot_id", how="left")
-    is_best = (
-        (F.col("status") == "complete")
-        & (F.col("_best.attempt") == F.col("attempt"))
-        & (F.col("_best.shard_id") == F.col("shard_id"))
-        & (F.col("_best.stream") == F.col("stream"))
-    )
-    return marked.withColumn("accepted", F.coalesce(is_best, F.lit(False))).drop("_best")
+    """``accepted`` is true only on the lowest-attempt complete frame of each snapshot id.
+
+    A window per snapshot id (a handful of attempts each) finds the lowest complete
+    attempt in one shuffle.
+    """
+    complete = F.col("status") == "complete"
+    best = F.min(F.when(complete, F.struct("attempt", "shard_id", "stream"))).over(Window.partitionBy("snapshot_id"))
+    is_best = complete & (best == F.struct("attempt", "shard_id", "stream"))
+    return frames.withColumn("accepted", F.coalesce(is_best, F.lit(False)))
 
 
 def verified(frames: DataFrame) -> DataFrame:
