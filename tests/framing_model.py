@@ -1,4 +1,4 @@
-"""A plain sequential consumer used as the reference model in tests.
+"""A plain sequential consumer that the distributed framing is checked against.
 
 It walks each shard's records in seq order exactly as a single-shard consumer
 would: outside a frame a header opens one, the next ``segments`` records belong to

@@ -67,6 +67,7 @@ def test_joined_mid_frame_and_noise(spark):
 
 
 def test_flipped_swapped_lost_and_foreign(spark):
+    # Deliberately corrupted segment bytes, made up for the test.
     flipped = bytes([S["A"][1][0] ^ 1]) + S["A"][1][1:]
     rows = to_rows([H["A"], S["A"][0], flipped, S["A"][2], H["C"], *S["C"]], shard="flip")
     rows += to_rows([H["A"], S["A"][1], S["A"][0], S["A"][2]], shard="swap")
@@ -102,6 +103,7 @@ def test_wrong_length_truncated_and_bad_counts(spark):
 
 
 def test_replay_and_resend(spark):
+    # A deliberately corrupted first copy, made up for the test.
     bad = bytes([S["C"][0][0] ^ 0xFF]) + S["C"][0][1:]
     rows = to_rows([H["C"], *S["C"], H["C"], *S["C"]], shard="replay")
     rows += to_rows([H["B"], bad, *S["B"][1:], H["B"], *S["B"]], shard="resend", start=1000)

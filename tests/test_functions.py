@@ -26,6 +26,7 @@ def test_tokenizers(spark):
 
 def test_record_text(spark):
     assert one(spark, record_text("v"), bytearray("héllo".encode()), "v binary") == "héllo"
+    # Invalid UTF-8, made up for the test.
     assert one(spark, record_text("v"), bytearray(b"\xc3\x28"), "v binary") is None
     assert one(spark, record_text("v"), bytearray(b""), "v binary") == ""
 
