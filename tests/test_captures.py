@@ -75,3 +75,11 @@ def test_round_trip(spark):
     assert got["x2"].snapshots == 3 and got["x2"].segments == 8 and got["x2"].complete == 3
     assert got["big"].content_sha256 == hashlib.sha256(bytes(range(256)) * 3).hexdigest()
     assert got["empty"].snapshots == 0
+
+
+def test_snapshot_size_below_width_is_refused(spark):
+    df = captures(spark, [("f32", CONTENT, "cf32", 4, 5.0)])
+    with pytest.raises(Exception):
+        cap.snapshots(df, 3).collect()
+    plan = cap.snapshot_plan(df, 3).first()
+    assert (plan.aligned_size, plan.snapshots) == (0, 0)

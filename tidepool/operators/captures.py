@@ -99,7 +99,8 @@ def cut_snapshots(captures: DataFrame, snapshot_size: int = DEFAULT_SNAPSHOT_SIZ
     check_sizes(snapshot_size)
     v = valid_captures(captures)
     a = aligned_size(F.lit(snapshot_size).cast("long"), F.col("width")).cast("long")
-    v = v.withColumn("_a", a).where((F.col("length") > 0) & (F.col("_a") > 0))
+    too_small = F.raise_error(F.concat(F.lit("snapshot size below one sample width for capture "), F.col("capture_id")))
+    v = v.withColumn("_a", F.when(a > 0, a).otherwise(too_small.cast("long"))).where(F.col("length") > 0)
     offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.col("_a"))
     slices = F.transform(
         offsets,
