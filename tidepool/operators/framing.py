@@ -37,6 +37,7 @@ from ..functions.snapshot import floor_div
 from ..functions.text import record_text
 from ..schemas import SHARD
 from .ordering import rank_within
+from ..session import ship_package
 
 # Records that are JSON objects start with '{' after optional JSON white space. Checking
 # the hex of the first bytes spares parsing the raw sample records, which are the bulk.
@@ -181,6 +182,7 @@ def walk_frames(candidates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     ``end`` is the last rank a frame opened at ``rank`` would cover. Returns
     (stream, shard_id, rank) of the candidates the sequential walk accepts.
     """
+    ship_package(candidates.sparkSession)
     c = candidates.select(*SHARD, "rank", "end").withColumn(
         "chunk", floor_div(F.col("rank") - 1, F.lit(chunk_rows))
     )

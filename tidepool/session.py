@@ -63,3 +63,31 @@ def stage(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Grouped pandas functions and per-row sinks refer to functions of this package,
+    which the workers must import. The package is zipped once per context on the
+    driver and added with ``addPyFile``, which serves it to every executor; an
+    installation on the cluster's Python path works as well.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="tidepool-package-")
+    archive = os.path.join(folder, "tidepool.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

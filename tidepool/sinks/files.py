@@ -62,6 +62,9 @@ def write_snapshot_files(accepted: DataFrame, folder: str) -> None:
     Only ids of the safe file-name alphabet are written; the others belong to the
     rejects table. Existing files of the same id are overwritten.
     """
+    from ..session import ship_package
+
+    ship_package(accepted.sparkSession)
     rows = accepted.where("safe").select("snapshot_id", "header", "payload")
 
     def write_partition(it: Iterable) -> None:

@@ -182,6 +182,9 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
     from ..functions.snapshot import is_safe_id
     from ..sinks.files import write_snapshot_files
 
+    from ..session import ship_package
+
+    ship_package(spark)
     records = record_stream(spark, source, glob=glob, **source_options).where(F.col("stream") == stream)
     keyed = records.select("stream", "shard_id", "seq", "data")
     fn = make_shard_consumer(_duration_ms(timeout) if timeout else None)
