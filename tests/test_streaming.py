@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.feeds import entry_records
@@ -88,11 +89,18 @@ def test_feed_stream_equals_batch_across_restart(spark, small_dir):
     assert normal_rows(published_entries(spark, out).collect()) == want
 
 
-def test_interval_stream_equals_batch(spark, small_dir):
+@pytest.mark.parametrize("cut", ["shard_id", "arrival_ts"])
+def test_interval_stream_equals_batch(spark, small_dir, cut):
+    """One file per shard or per stretch of time, one file per micro-batch, with a restart in between."""
     want = normal_rows(interval_word_count(spark, small_dir).collect())
     work = tempfile.mkdtemp(prefix="interval-test-")
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    drain(interval_word_count_stream(spark, small_dir, out, ckpt, trigger=None, glob="records.parquet"))
+    records = spark.read.parquet(f"{small_dir}/records.parquet").where("stream = 'ops-text'")
+    parts = records.repartitionByRange(4, cut)
+    out, ckpt = f"{work}/out", f"{work}/checkpoint"
+    parts.write.parquet(f"{work}/in/records.parquet")
+    drain(interval_word_count_stream(spark, f"{work}/in", out, ckpt, trigger=None, glob="records.parquet", maxFilesPerTrigger=1))
+    records.limit(50).write.mode("append").parquet(f"{work}/in/records.parquet")  # redelivered
+    drain(interval_word_count_stream(spark, f"{work}/in", out, ckpt, trigger=None, glob="records.parquet", maxFilesPerTrigger=1))
     assert normal_rows(current_interval_counts(spark, out).collect()) == want
 
 

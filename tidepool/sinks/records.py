@@ -15,14 +15,16 @@ def shard_for_key(partition_key, shards: int) -> F.Column:
     return F.concat(F.lit("shardId-"), F.lpad(F.pmod(F.xxhash64(key), F.lit(shards)).cast("string"), 12, "0"))
 
 
-def read_existing(spark: SparkSession, path: str, stream: str) -> DataFrame | None:
-    """Existing records of ``stream`` under a record folder, or None when there are none."""
-    from py4j.protocol import Py4JJavaError
+def read_existing(spark: SparkSession, path: str, stream: str, without_batch: int | None = None) -> DataFrame | None:
+    """Existing records of ``stream`` under a record folder, or None when there are none.
 
+    ``without_batch`` leaves out what an earlier try of that micro-batch wrote.
+    """
     try:
-        df = spark.read.parquet(path).select(*[f.name for f in RECORD.fields])
-    except Py4JJavaError:
-        return None
+        df = spark.read.parquet(path)
+        if without_batch is not None and "batch_id" in df.columns:
+            df = df.where(F.col("batch_id") != without_batch)
+        df = df.select(*[f.name for f in RECORD.fields])
     except Exception as exc:  # a missing folder raises an AnalysisException
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

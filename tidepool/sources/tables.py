@@ -12,15 +12,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
-
-
-def stream_table(spark: SparkSession, base: str, name: str, schema, **options) -> DataFrame:
-    """Read table ``name`` as a file stream of the folder ``base``.
-
-    A file stream watches a folder, so the table is picked out with a glob filter;
-    new files named like it that land later are read by later micro-batches.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.parquet(base)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.feeds import entry_records, quarantined_responses
 from ..schemas import FEED_RESPONSE
 from ..sinks.records import assign_shards_and_seq, read_existing
-from .runner import batch_folder, run_stream
+from .runner import batch_folder, run_stream, table_glob
 
 
 def _published_ids(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
@@ -34,10 +34,7 @@ def feed_entry_stream(spark: SparkSession, source: str, output: str, checkpoint:
     ``quarantine`` and, with ``record_folder``, appends the records to the target
     stream with seqs continuing each shard.
     """
-    reader = spark.readStream.schema(FEED_RESPONSE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    responses = reader.parquet(source)
+    responses = spark.readStream.schema(FEED_RESPONSE).parquet(table_glob(source, glob) if glob else source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["response_id"])
@@ -54,7 +51,7 @@ def feed_entry_stream(spark: SparkSession, source: str, output: str, checkpoint:
                 "partition_key", F.col("fetched_at").alias("arrival_ts"), "data",
                 F.col("response_id").alias("shard_id"), F.col("entry_index").cast("long").alias("seq"),
             )
-            existing = read_existing(spark, record_folder, target_stream)
+            existing = read_existing(spark, record_folder, target_stream, without_batch=batch_id)
             recs = assign_shards_and_seq(sent, target_stream, shards, ["arrival_ts", "shard_id", "seq"], existing)
             recs.write.mode("overwrite").partitionBy("stream", "shard_id").parquet(
                 batch_folder(record_folder, batch_id))

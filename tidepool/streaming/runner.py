@@ -37,21 +37,27 @@ def record_stream(spark: SparkSession, folder: str, glob: str | None = None,
                   fmt: str = "parquet", **options) -> DataFrame:
     """Read a record folder as a stream, optionally bounding each micro-batch.
 
-    ``max_bytes`` and ``max_files`` are the intake bound; they never drop input,
+    ``glob`` names one table in ``folder``. ``max_bytes`` and ``max_files`` are the intake bound; they never drop input,
     they only spread it over more micro-batches. Setting both is refused.
     """
     if max_bytes is not None and max_files is not None:
         raise ValueError("bound a micro-batch by bytes or by files, not both")
     reader = spark.readStream.format(fmt).schema(RECORD)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(folder)
+    return reader.load(table_glob(folder, glob) if glob else folder)
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A pattern for table ``name`` in ``folder``, whether that is one file or a folder of part files.
+
+    A file stream refuses the path of a single file but takes a pattern that matches it.
+    """
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
 
 
 def batch_folder(root: str, batch_id: int) -> str:

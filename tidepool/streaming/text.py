@@ -59,43 +59,40 @@ def preview_batches(spark: SparkSession, source: str, output: str, checkpoint: s
 def interval_word_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                                app_name: str = "interval-word-count", stream_name: str = "ops-text",
                                endpoint: str | None = None, region: str | None = None,
-                               interval: str = "1 second", lateness: str = "10 minutes",
+                               interval: str = "1 second",
                                trigger: str | None = "1 second", fmt: str = "parquet",
                                glob: str | None = None, **source_options):
     """Count space-separated words per arrival interval, continuously.
 
-    Redelivered records are dropped by key within the lateness bound, and records
-    arriving out of order by up to ``lateness`` still land in their own interval.
-    Every micro-batch appends the intervals it changed, tagged with the batch id;
-    ``current_interval_counts`` reads the latest value per (window_start, word).
-    ``endpoint`` and ``region`` pass through to a stream connector when ``fmt``
-    names one.
+    A micro-batch counts only its own records and leaves out those that an earlier one
+    has counted, looked up by key in the shards and seq ranges that the batch has. So
+    records may arrive in any order and any time late. Counts and keys go to the batch's own
+    folders, which a retried batch rewrites; ``current_interval_counts`` adds them up.
+    ``endpoint`` and ``region`` pass through to a stream connector when ``fmt`` names one.
     """
     if endpoint:
         source_options.setdefault("endpointUrl", endpoint)
     if region:
         source_options.setdefault("regionName", region)
     df = record_stream(spark, source, glob=glob, fmt=fmt, **source_options)
-    texts = (
-        df.where(F.col("stream") == stream_name)
-        .withWatermark("arrival_ts", lateness)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .select("arrival_ts", record_text("data").alias("text"))
-        .where(F.col("text").isNotNull())
-    )
-    words = texts.select(F.window("arrival_ts", interval).alias("w"), F.explode(split_space("text")).alias("word"))
-    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(F.col("w.start").alias("window_start"), "word", "count",
-                           F.lit(batch_id).cast("long").alias("batch_id"))
-        out.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        fresh = batch.where(F.col("stream") == stream_name).dropDuplicates(RECORD_KEY)
+        ranges = fresh.groupBy("shard_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+        if batch_id:
+            counted = spark.read.schema("shard_id string, seq long, batch_id long").parquet(f"{output}/keys").where(F.col("batch_id") < batch_id)
+            near = counted.join(ranges, "shard_id").where(F.col("seq").between(F.col("low"), F.col("high"))).select("shard_id", "seq")
+            fresh = fresh.join(near, ["shard_id", "seq"], "left_anti")
+        texts = fresh.select("arrival_ts", record_text("data").alias("text")).where(F.col("text").isNotNull())
+        words = texts.select(F.window("arrival_ts", interval).start.alias("window_start"), F.explode(split_space("text")).alias("word"))
+        counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
+        counts.write.mode("overwrite").parquet(batch_folder(f"{output}/counts", batch_id))
+        fresh.select("shard_id", "seq").write.mode("overwrite").parquet(batch_folder(f"{output}/keys", batch_id))
 
-    return run_stream(counts, sink, checkpoint, trigger, output_mode="update", query_name=None)
+    return run_stream(df, sink, checkpoint, trigger)
 
 
 def current_interval_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count per (window_start, word) from an interval word count's updates."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("window_start", "word").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.select("window_start", "word", F.col("count").cast("long").alias("count"))
+    """The count per (window_start, word) over all micro-batches of an interval word count."""
+    counts = spark.read.parquet(f"{output}/counts")
+    return counts.groupBy("window_start", "word").agg(F.sum("count").alias("count"))

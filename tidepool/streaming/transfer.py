@@ -157,7 +157,11 @@ def _consume_shard(key, batches: Iterator[pd.DataFrame], state: GroupState, time
                   None if st is None else st["payload"]))
     if timeout_ms and st is not None:
         state.setTimeoutDuration(timeout_ms)
-    return pd.DataFrame(out, columns=[f.name for f in FRAME_OUT.fields])
+    # Nullable integers: a plain column with a null would turn into doubles and round large seqs.
+    return pd.DataFrame({
+        f.name: pd.array([r[f.name] for r in out], dtype="Int64") if f.dataType.typeName() == "long"
+        else pd.Series([r[f.name] for r in out], dtype=object) for f in FRAME_OUT.fields
+    })
 
 
 def _duration_ms(text: str) -> int:
@@ -202,7 +206,10 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
                                                  "checksum_expected", "header", "batch_id").write.mode(
             "overwrite").parquet(batch_folder(f"{output}/open", batch_id))
         if payload_folder:
-            done = batch.where((~F.col("provisional")) & (F.col("status") == "complete"))
+            # Of all frames so far with an id of this batch, only the accepted one is stored.
+            closed = spark.read.parquet(f"{output}/frames")
+            now = closed.where(F.col("batch_id") == batch_id).select("snapshot_id").distinct()
+            done = mark_accepted(closed.join(now, "snapshot_id", "left_semi")).where("accepted")
             write_snapshot_files(done.select("snapshot_id", "header", "payload",
                                              is_safe_id("snapshot_id").alias("safe")), payload_folder)
 
