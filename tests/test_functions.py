@@ -1,6 +1,7 @@
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import integer_member, is_object, spaced_json, strict_json, string_member
@@ -94,3 +95,28 @@ def test_checksum_helper(spark):
     payload = bytes(range(0x80, 0x88))
     got = one(spark, F.sha2("v", 256), bytearray(payload), "v binary")
     assert got == hashlib.sha256(payload).hexdigest()
+
+
+def test_ids_that_are_safe_as_file_names(spark):
+    from tidepool.functions.snapshot import is_safe_id
+    from tidepool.sinks.files import UnsafeName, safe_file_name
+
+    ids = ["a-B_9", "abc\n", "a b", "", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select(is_safe_id("id").alias("safe")).collect()
+    assert [r.safe for r in rows] == [True, False, False, False, False]
+    for name in ids[1:]:
+        with pytest.raises(UnsafeName):
+            safe_file_name(name, ".bin")
+
+
+def test_hours_do_not_follow_the_session_time_zone(spark):
+    from tidepool.functions.time import utc_hour
+
+    df = spark.sql("select timestamp_seconds(1772326799) as t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(F.unix_seconds(utc_hour("t"))).first()[0] == 1772326799 // 3600 * 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

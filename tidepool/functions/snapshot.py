@@ -12,7 +12,7 @@ from .text import _col
 SAMPLE_WIDTHS = {"cu8": 1, "cs8": 1, "cs16": 2, "cf32": 4}
 
 # Characters allowed in a snapshot id that becomes a file name.
-SAFE_ID_PATTERN = "^[A-Za-z0-9_-]+$"
+SAFE_ID_PATTERN = "[A-Za-z0-9_-]+"
 
 
 def sample_width(fmt) -> Column:
@@ -88,7 +88,7 @@ def snapshot_id(capture_id, start_time, byte_offset) -> Column:
 
 def is_safe_id(snapshot_id_col) -> Column:
     """True when an id can be used as a file name as is."""
-    return F.coalesce(_col(snapshot_id_col).rlike(SAFE_ID_PATTERN), F.lit(False))
+    return F.coalesce(_col(snapshot_id_col).rlike(rf"^{SAFE_ID_PATTERN}\z"), F.lit(False))
 
 
 def byte_slice(data, index, size) -> Column:

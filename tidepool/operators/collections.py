@@ -7,6 +7,8 @@ empty input), fold (gives its zero on empty input) and exact-size sampling.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,13 @@ def fold_sum(df: DataFrame, col: str, zero: float = 0.0) -> DataFrame:
 def sample_n(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     """Exactly min(n, count) different rows, every row equally likely.
 
-    Sorting by a seeded random number and keeping n is planned as a distributed
-    top-k: each partition keeps its n best before one small merge.
+    Rows are ordered by a hash of the seed, their values and the number of the copy, so a
+    seed draws the same rows however the input is partitioned. Keeping the first n is
+    planned as a distributed top-k: each partition keeps its n best before one small merge.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    key = F.rand(seed) if seed is not None else F.rand()
-    return df.withColumn("_r", key).orderBy("_r").limit(n).drop("_r")
+    seed = random.getrandbits(62) if seed is None else seed
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    return rows.orderBy(F.xxhash64(F.lit(seed), *df.columns, "_copy"), "_copy").limit(n).select(*df.columns)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_hour
 from ..functions.snapshot import SAFE_ID_PATTERN, epoch_to_timestamp, is_safe_id
 from ..functions.text import record_text
 from ..schemas import RECORD_KEY, SHARD, VERIFIED_COLUMNS
@@ -155,7 +156,7 @@ def transfer_latency(frames: DataFrame) -> DataFrame:
 def status_summary(frames: DataFrame) -> DataFrame:
     """Frames per shard and hour of header arrival, counted by status."""
     st = F.col("status")
-    return frames.groupBy(*SHARD, F.date_trunc("hour", "header_arrival").alias("hour")).agg(
+    return frames.groupBy(*SHARD, utc_hour("header_arrival").alias("hour")).agg(
         F.count(F.lit(1)).alias("frames"),
         F.count(F.when(st == "complete", 1)).alias("complete"),
         F.count(F.when(st == "checksum_failure", 1)).alias("checksum_failure"),

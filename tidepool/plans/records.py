@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import traffic
 from ..operators.ordering import rank_within
 from ..operators.text import space_word_count, top_words_per_group, word_count
+from ..functions.time import utc_hour
 from ..functions.text import split_whitespace
 from ..schemas import RECORD_KEY
 from ..sinks.records import assign_shards_and_seq
@@ -85,7 +86,7 @@ def interval_word_count(spark: SparkSession, base: str, interval: str = "1 secon
 def hourly_top_words(spark: SparkSession, base: str, k: int = 10, stream: str = "ops-text") -> DataFrame:
     """The k most frequent words of the text stream in every hour of arrival."""
     texts = traffic.stream_texts(_records(spark, base), stream)
-    words = texts.select(F.date_trunc("hour", "arrival_ts").alias("hour"), F.explode(split_whitespace("text")).alias("token"))
+    words = texts.select(utc_hour("arrival_ts").alias("hour"), F.explode(split_whitespace("text")).alias("token"))
     counts = word_count(words, by=["hour"])
     return top_words_per_group(counts, "hour", k)
 

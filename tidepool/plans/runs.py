@@ -98,6 +98,8 @@ def publish_feed_entries(spark: SparkSession, responses: DataFrame, folder: str,
                           F.col("response_id").cast("string").alias("shard_id"),
                           F.col("entry_index").cast("long").alias("seq"))
     existing = read_existing(spark, folder, stream)
+    if existing is not None:  # a rerun sends nothing again
+        sent = sent.join(existing.select("partition_key", "arrival_ts", "data"), ["partition_key", "arrival_ts", "data"], "left_anti")
     recs = stage(assign_shards_and_seq(sent, stream, shards, ["arrival_ts", "shard_id", "seq"], existing))
     write_records(recs, folder)
     if quarantine:
@@ -143,14 +145,17 @@ def resume_and_save_positions(spark: SparkSession, records: DataFrame, positions
 
 
 def merge_manifest_store(spark: SparkSession, records: DataFrame, store_table: str) -> DataFrame:
-    """Upsert the headers accepted now into the manifest store table at ``store_table``."""
-    old = spark.read.parquet(store_table)
+    """Upsert the headers accepted now into the manifest store table at ``store_table``.
+
+    Changed and new manifests are appended; of several rows with one id the last stored counts.
+    Merging the same headers again appends nothing.
+    """
+    columns = ["snapshot_id", "path", "body", "stored_at"]
+    every = spark.read.parquet(store_table).select(*columns)
+    old = stage(every.groupBy("snapshot_id").agg(F.max_by(F.struct(*columns), "stored_at").alias("last")).select("last.*"))
     frames = transfer_ops.consume_frames(records, with_payload=False).withColumn("payload", F.lit(None).cast("binary"))
     merged = transfer_ops.merge_manifest_store(old, transfer_ops.accepted_snapshots(frames))
-    out = merged.where(F.col("origin") != "kept").select("snapshot_id", "path", "body")
-    kept = old.join(out.select("snapshot_id"), on="snapshot_id", how="left_anti").select("snapshot_id", "path", "body")
-    new_store = kept.unionByName(out).withColumn("stored_at", F.current_timestamp())
-    target = work_path(spark, "manifest-store")
-    staged = stage(new_store)
-    staged.write.mode("overwrite").parquet(target)
+    merged = stage(merged)
+    changed = merged.join(old.select("snapshot_id", F.col("body").alias("_body")), "snapshot_id", "left").where(~F.col("body").eqNullSafe(F.col("_body")))
+    changed.select("snapshot_id", "path", "body", F.current_timestamp().alias("stored_at")).write.mode("append").parquet(store_table)
     return merged

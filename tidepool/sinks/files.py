@@ -27,7 +27,7 @@ class UnsafeName(ValueError):
 
 def safe_file_name(snapshot_id: str, suffix: str) -> str:
     """``<id><suffix>`` for an id made only of letters, digits, '_' and '-'."""
-    if snapshot_id is None or not _SAFE.match(snapshot_id):
+    if snapshot_id is None or not _SAFE.fullmatch(snapshot_id):
         raise UnsafeName(f"unsafe snapshot id for a file name: {snapshot_id!r}")
     return f"{snapshot_id}{suffix}"
 
