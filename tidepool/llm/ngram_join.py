@@ -6,8 +6,9 @@ first. Two similar sets must share n-grams at the start of that order, which giv
 candidates, and candidates are compared in prefix trees, common n-grams first.
 
 A group of near copies needs no comparison of all its pairs: each set is first compared with
-the most typical set that it shares a rare n-gram with, and only sets that are not yet in
-one group are compared with each other.
+one other set, the most typical that it shares rare n-grams with, and then with any other.
+That joins nearly all near copies. A set that may still be near another group is
+compared with that group as a whole.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def _count_sharing(documents: DataFrame, key: str, text: str, size: int, percent
     """
     parts = part_count(documents.sparkSession)
     kind = documents.schema[key].dataType.simpleString()
-    schema = f"{ENTRY_FIELDS}, key {kind}, class long, n long, balance double"
+    schema = f"{ENTRY_FIELDS}, key {kind}, class long, n long, balance double, block long"
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uid, key_kind = first_uid(), None
@@ -82,11 +83,12 @@ def _count_sharing(documents: DataFrame, key: str, text: str, size: int, percent
             times = np.diff(np.append(first, len(tokens)))
             here = np.bincount(owners[np.repeat(times, times) > 1], minlength=len(rows))
             dealt = deal_out(parts, uid, tokens[first], np.where(times > 1, -1, owners[first]), np.zeros(len(first)), np.uint32)
-            kinds = {"key": key_kind, "class": pa.int64(), "n": pa.int64(), "balance": pa.float64()}
+            kinds = {"key": key_kind, "class": pa.int64(), "n": pa.int64(), "balance": pa.float64(), "block": pa.int64()}
             columns = {"part": (np.arange(len(rows)) % parts).astype(np.int32), "uid": uid + np.arange(len(rows))}
             own = pa.table(columns | {n: pa.nulls(len(rows), pa.binary()) for n in ("owners", "tokens", "amounts")} | {
                 "key": pa.array(keys, key_kind), "class": pa.array([r[0] for r in rows], pa.int64()),
                 "n": pa.array([r[1] for r in rows], pa.int64()), "balance": pa.array(here - np.array([r[2] for r in rows], float)),
+                "block": np.full(len(rows), uid),
             })
             for name, t in kinds.items():
                 dealt = dealt.append_column(name, pa.nulls(len(dealt), t))
@@ -118,20 +120,33 @@ def _count_sharing(documents: DataFrame, key: str, text: str, size: int, percent
             yield from flush()
 
     def answers(rows: pa.Table) -> pa.Table:
-        own = rows.filter(pc.is_null(rows.column("tokens"))).select(["uid", "key", "class", "n", "balance"])
-        index, owners, _, n = collect_entries(rows.filter(pc.is_valid(rows.column("tokens"))), np.uint32)
-        shared = np.bincount(index, minlength=n)[index] > 1
-        found, sums = sums_by_document(owners, shared)
-        found, sums = found[sums > 0], sums[sums > 0]
-        more = pa.table({"uid": found, "key": pa.nulls(len(found), own.schema.field("key").type), "class": pa.nulls(len(found), pa.int64()),
-                         "n": pa.nulls(len(found), pa.int64()), "balance": sums})
-        return pa.concat_tables([own, more])
+        """The rows of documents as they are, and for each block one row with all counts for its documents."""
+        own = rows.filter(pc.is_null(rows.column("tokens"))).drop_columns(["part"])
+        entries = rows.filter(pc.is_valid(rows.column("tokens")))
+        index, owners, _, n = collect_entries(entries, np.uint32)
+        found, sums = sums_by_document(owners, np.bincount(index, minlength=n)[index] > 1)
+        found, sums = found[sums > 0], sums[sums > 0].astype(np.int32)
+        blocks = np.unique(np.asarray(entries.column("uid").to_pylist(), np.int64))
+        cuts = np.append(np.searchsorted(found, blocks), len(found))
+        packed = {
+            "uid": pa.nulls(len(blocks), pa.int64()), "block": blocks,
+            "owners": pa.array([(found[a:b] - k).astype(np.int32).tobytes() for k, a, b in zip(blocks, cuts, cuts[1:])], pa.binary()),
+            "amounts": pa.array([sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        }
+        return pa.concat_tables([own, pa.table({f.name: packed.get(f.name, pa.nulls(len(blocks), f.type)) for f in own.schema}, own.schema)])
+
+    def settle(rows: pa.Table) -> pa.Table:
+        """Add up the counts of a block's documents."""
+        own = rows.filter(pc.is_valid(rows.column("uid")))
+        counts = rows.filter(pc.is_null(rows.column("uid")))
+        read = lambda name: np.frombuffer(b"".join(counts.column(name).to_pylist()), np.int32)
+        place = (own.column("uid").to_numpy() - own.column("block").to_numpy()).astype(np.int64)
+        shared = np.bincount(read("owners"), weights=read("amounts"), minlength=len(own))[place]
+        return own.select(["key", "class", "n"]).append_column("near", pa.array(own.column("balance").to_numpy() + shared >= 0))
 
     dealt = map_batches(documents.select(key, text), entries, schema)
-    found = map_groups(dealt, "part", answers, f"uid long, key {kind}, class long, n long, balance double")
-    return found.groupBy("uid").agg(
-        F.max("key").alias("key"), F.max("class").alias("class"), F.max("n").alias("n"), (F.sum("balance") >= 0).alias("near")
-    ).drop("uid")
+    answered = map_groups(dealt, "part", answers, schema.removeprefix("part int, "))
+    return map_groups(answered, "block", settle, f"key {kind}, class long, n long, near boolean")
 
 
 def _id_filter(ids: DataFrame) -> np.ndarray:
@@ -180,7 +195,7 @@ def _prefixes(sets: DataFrame, counts, percent: int) -> DataFrame:
     """The rarest n-grams of each set, as many as two similar sets can't all differ in, and how common its n-grams are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, ids, sizes, common = [], [], [], []
+            tokens, ids, sizes, places, common = [], [], [], [], []
             for name, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = np.frombuffer(raw, np.uint64)
                 often = counts.value[_cells(own)]
@@ -189,39 +204,58 @@ def _prefixes(sets: DataFrame, counts, percent: int) -> DataFrame:
                 tokens.append(first)
                 ids += [name] * len(first)
                 sizes += [n] * len(first)
+                places += range(len(first))
                 common += [float(np.log1p(often).mean())] * len(first)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens]).view(np.int64)), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(common, pa.float64())], ["token", "id", "n", "common"],
+                 pa.array(places, pa.int64()), pa.array(common, pa.float64())], ["token", "id", "n", "place", "common"],
             )
 
-    return map_batches(sets.select("id", "tokens"), run, "token long, id long, n long, common double")
+    return map_batches(sets.select("id", "tokens"), run, "token long, id long, n long, place long, common double")
 
 
-def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], needs: list[int]) -> list[int]:
-    """How many elements of each set are in sorted ``probe``; -1 where it's fewer than the set needs.
+def _common_first(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return tokens[np.lexsort((tokens, ~counts[_cells(tokens)]))]
 
-    ``sets`` are in one global order. Sorted, they are the paths of a prefix tree, walked
-    depth first: a set takes over the overlap counted on the path that it shares with the
-    set before it, and is given up where even a full match of the rest would not be enough.
+
+class PrefixTree:
+    """Sets whose elements are in one global order, filed as the paths of a prefix tree.
+
+    Sorted, the sets are its paths in depth-first order, and a set's ``depth`` is how much of
+    its path it shares with the one before it.
     """
-    out = [-1] * len(sets)
-    names = [s.astype(">u8").tobytes() for s in sets]
-    path, counted = np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    for i in sorted(range(len(sets)), key=names.__getitem__):
-        own = sets[i]
-        k = min(len(own), len(path), len(counted) - 1)
-        differs = own[:k] != path[:k]
-        depth = int(differs.argmax()) if differs.any() else k
-        if counted[depth] + len(own) - depth < needs[i]:
-            path, counted = own, counted[: depth + 1]
-            continue
-        rest = own[depth:]
-        at = np.minimum(np.searchsorted(probe, rest), len(probe) - 1)
-        path, counted = own, np.concatenate([counted[: depth + 1], counted[depth] + np.cumsum(probe[at] == rest)])
-        if counted[-1] >= needs[i]:
-            out[i] = int(counted[-1])
-    return out
+
+    def __init__(self, sets: list[np.ndarray]):
+        names = [s.astype(">u8").tobytes() for s in sets]
+        self.order = sorted(range(len(sets)), key=names.__getitem__)
+        self.sets, self.depths, before = sets, [], np.zeros(0, np.uint64)
+        for i in self.order:
+            k = min(len(sets[i]), len(before))
+            differs = sets[i][:k] != before[:k]
+            self.depths.append(int(differs.argmax()) if differs.any() else k)
+            before = sets[i]
+
+    def overlaps(self, probe: np.ndarray, percent: int) -> list[int]:
+        """How many elements each set shares with the sorted ``probe``; -1 if they are too few to be similar.
+
+        A path takes over what was counted on the part that it shares with the path before
+        it, and is given up where even a full match of what remains would not be enough.
+        """
+        out = [-1] * len(self.sets)
+        counted = np.zeros(1, np.int64)
+        for i, depth in zip(self.order, self.depths):
+            own = self.sets[i]
+            depth = min(depth, len(counted) - 1)
+            counted = counted[: depth + 1]
+            need = least_overlap(len(probe), len(own), percent)
+            if min(counted[depth] + len(own) - depth, len(probe)) < need:
+                continue
+            rest = own[depth:]
+            at = np.minimum(np.searchsorted(probe, rest), len(probe) - 1)
+            counted = np.concatenate([counted, counted[depth] + np.cumsum(probe[at] == rest)])
+            if counted[-1] >= need:
+                out[i] = int(counted[-1])
+        return out
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, counts, percent: int) -> DataFrame:
@@ -242,10 +276,9 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, counts, percent: int) -> D
             trees.setdefault((a, tree_no), ([], []))[b is not None].append((b, np.frombuffer(raw, np.uint64)))
         found: tuple[list, list] = ([], [])
         for (a, _), (own, others) in trees.items():
-            ordered = [x[np.lexsort((x, ~counts.value[_cells(x)]))] for _, x in others]
+            tree = PrefixTree([_common_first(x, counts.value) for _, x in others])
             for _, probe in own:
-                needs = [least_overlap(len(probe), len(x), percent) for x in ordered]
-                for (b, _), overlap in zip(others, tree_overlaps(probe, ordered, needs)):
+                for (b, _), overlap in zip(others, tree.overlaps(probe, percent)):
                     if overlap >= 0:
                         found[0].append(a)
                         found[1].append(b)
@@ -254,25 +287,73 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, counts, percent: int) -> D
     return map_groups(members.union(probes), "group", compare, "a long, b long")
 
 
-def _cross_pairs(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of sets that are not in one group yet.
+def _mixed_prefixes(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Prefixes with the group of their set as ``own``, without n-grams that occur in one group only."""
+    own = F.col("id").alias("own")
+    if groups is None:
+        named = prefixes.select("*", own)
+    else:
+        named = prefixes.join(groups.withColumnRenamed("component", "own"), "id", "left").withColumn("own", F.coalesce("own", "id"))
+    mixed = named.groupBy("token").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("token")
+    return staged(named.join(mixed, "token"), "prefixes")
+
+
+def _star_pairs(prefixes: DataFrame, rank: Column) -> DataFrame:
+    """Pair each set with one of another group: of the sets that come first by ``rank`` for its n-grams, the most frequent."""
+    first = prefixes.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), F.col("id").alias("a"), F.col("own").alias("other"))).alias("head"))
+    meet = prefixes.join(first, "token").where(F.col("own") != F.col("head.other")).groupBy("id", "head").agg(F.count("*").alias("shared"))
+    return meet.groupBy("id").agg(F.max(F.struct("shared", "head")).alias("best")).select(F.col("best.head.a").alias("a"), F.col("id").alias("b"))
+
 
-    Sets in different groups that share enough of their prefixes: what they can share
-    behind the shorter prefix is at most the longer rest.
+def _cross_links(prefixes: DataFrame, sets: DataFrame, counts, percent: int) -> DataFrame:
+    """Links between sets of different groups: at least one for any two groups that have any.
+
+    A set of the smaller group is compared with the larger group as a whole, which is
+    filed in trees of ``TREE_SETS`` sets. For that the set and some set of the group must
+    share their first common n-gram early enough to have the rest in common too.
     """
-    named = prefixes.select("token", "id", "n").join(groups.withColumnRenamed("component", "own"), "id", "left")
-    named = named.withColumn("own", F.coalesce("own", "id"))
-    mixed = named.groupBy("token").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("token")
-    named = staged(named.join(mixed, "token"), "prefixes")
-    one, two = (named.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "own"))) for k in "ab")
-    a, b = F.col("n_a"), F.col("n_b")
-    meet = one.join(two, "token").where(
-        (F.col("own_a") < F.col("own_b")) & (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+    share = lambda x, y: F.ceil((x + y) * percent / (100 + percent))
+    members = prefixes.select("id", "own").distinct()
+    sizes = members.groupBy("own").agg(F.count("*").alias("size"))
+    units = prefixes.groupBy("token", "own").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("first"))
+    units = units.join(sizes, "own").select("token", "low", "high", "first", F.struct("size", "own").alias("group"))
+    n, low, high = F.col("n"), F.col("low"), F.col("high")
+    meet = prefixes.join(sizes, "own").withColumn("mine", F.struct("size", "own")).join(units, "token").where(
+        (F.col("mine") < F.col("group")) & (n * 100 >= low * percent) & (high * 100 >= n * percent)
+        & (F.col("place") <= n - share(n, low)) & (F.col("first") <= high - share(n, high))
     )
-    shared = meet.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("shared"))
-    rest = lambda n: F.ceil(n * percent / 100) - 1
-    need: Column = F.ceil((a + b) * percent / (100 + percent)) - F.greatest(rest(a), rest(b))
-    return shared.where(F.col("shared") >= need).select("a", "b")
+    probes = staged(meet.select("id", "group").distinct(), "candidates")
+    asked = probes.groupBy("group").agg(F.count("*").alias("probes"))
+    rounds = F.ceil(F.col("probes") / GROUP_PAIRS)
+    # Each tree is compared with its probes in rounds; a task gets the trees of one bundle.
+    bundles = max(1, -(-probes.count() // GROUP_PAIRS))
+    bundle = F.pmod(F.xxhash64("own", "tree", "round"), F.lit(bundles)).alias("bundle")
+    trees = F.ceil(F.col("group.size") / TREE_SETS)
+    asked = asked.select(F.col("group.own").alias("own"), "group", trees.alias("trees"), rounds.alias("rounds"))
+    filed = members.join(asked, "own").withColumn("tree", F.pmod(F.xxhash64("id"), F.col("trees"))).withColumn(
+        "round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1))
+    ).select("own", "tree", "round", "id", F.lit(False).alias("probe"))
+    sent = probes.join(asked, "group").withColumn("round", F.pmod(F.xxhash64("id"), F.col("rounds"))).withColumn(
+        "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
+    ).select("own", "tree", "round", "id", F.lit(True).alias("probe"))
+    dealt = filed.union(sent).select("*", bundle).join(sets, "id").select("bundle", "own", "tree", "round", "id", "probe", "tokens")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        groups: dict[tuple, tuple[list, list]] = {}
+        for own, tree, turn, name, probe, raw in zip(*(rows.column(c).to_pylist() for c in ("own", "tree", "round", "id", "probe", "tokens"))):
+            groups.setdefault((own, tree, turn), ([], []))[probe].append((name, np.frombuffer(raw, np.uint64)))
+        found: tuple[list, list] = ([], [])
+        for filed, asking in groups.values():
+            tree = PrefixTree([_common_first(x, counts.value) for _, x in filed])
+            for name, probe in asking:
+                for (other, _), overlap in zip(filed, tree.overlaps(probe, percent)):
+                    if overlap >= 0:
+                        found[0].append(name)
+                        found[1].append(other)
+                        break
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    return map_groups(dealt, "bundle", compare, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -294,11 +375,13 @@ def near_duplicate_groups(
     counts = spark.sparkContext.broadcast(_token_counts(sets))
     prefixes = staged(_prefixes(sets, counts, percent), "prefixes")
 
-    typical = prefixes.groupBy("token").agg(F.max(F.struct("common", "id")).alias("head"), F.count("*").alias("sets")).where("sets > 1")
-    stars = prefixes.join(typical, "token").where(F.col("id") != F.col("head.id")).groupBy("id", "head").agg(F.count("*").alias("shared"))
-    stars = stars.groupBy("id").agg(F.max(F.struct("shared", "head")).alias("best")).select(F.col("best.head.id").alias("a"), F.col("id").alias("b"))
-    groups = staged(connected_components(_similar_pairs(stars, sets, counts, percent)), "groups")
-    links = _similar_pairs(_cross_pairs(prefixes, groups, percent), sets, counts, percent)
+    groups = None
+    for rank in (F.col("common"), F.xxhash64("id")):
+        stars = _star_pairs(_mixed_prefixes(prefixes, groups), rank)
+        links = _similar_pairs(stars, sets, counts, percent)
+        groups = staged(connected_components(links if groups is None else links.union(groups.select("id", "component"))), "groups")
+    mixed = _mixed_prefixes(prefixes, groups)
+    links = _cross_links(mixed, sets, counts, percent)
     groups = connected_components(links.union(groups.select("id", "component")))
 
     named = classes.join(groups, "id", "left").select("class", "n", F.coalesce("component", "id").alias("component_id"))

@@ -25,8 +25,8 @@ ENTRY_FIELDS = "part int, uid long, owners binary, tokens binary, amounts binary
 
 
 def part_count(spark: SparkSession) -> int:
-    """Ranges of tokens: several for each shuffle partition, so that one range is small."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Ranges of tokens: one for each shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def first_uid() -> int:
