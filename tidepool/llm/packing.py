@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+import struct
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -20,15 +23,18 @@ TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 16
 #: Id that ends every document.
 END_ID = 2
-#: Distinct words whose ids a worker remembers, and bytes of text that it handles at a time.
-REMEMBERED_WORDS = 400_000
+#: Distinct pieces of words whose ids a worker remembers, and bytes of text that it handles at a time.
+REMEMBERED_WORDS = 1_200_000
 BLOCK_BYTES = 1 << 21
 
+_BEFORE_MARK = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,;:!?$%&*#)])")
+
 
 class WordEncoder:
-    """Ids of texts, as little-endian 32-bit numbers, for a tokenizer that never joins words over white space.
+    """Ids of texts, as little-endian 32-bit numbers, for a lower-casing tokenizer of words.
 
-    Words repeat, so each is tokenized once and remembered.
+    Such a tokenizer joins nothing over white space, nor a letter with a mark behind it.
+    So texts fall into pieces that repeat, and each piece is tokenized once and remembered.
     """
 
     def __init__(self, path: str):
@@ -39,21 +45,26 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        import numpy as np
-
-        words = [x.split() for x in texts]
+        # Names of special tokens, as in <|this|>, keep their case.
+        words = [_BEFORE_MARK.sub(b" ", x if b"<|" in x else x.lower()).split() for x in texts]
         missing = set().union(*words).difference(self.known)
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known.clear()
             missing = set().union(*words)
         missing = list(missing)
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found))
+        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(missing, (e.ids for e in found)))
         get = self.known.__getitem__
         for own in words:
             yield b"".join(map(get, own))
 
 
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker runs."""
+    return WordEncoder(path)
+
+
 class TierPacker:
     """Fill windows of every tier from a stream of documents.
 
@@ -138,8 +149,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize whole texts and pack them; one row for each piece of a document in a window.
 
-    ``tokenizer`` is the path of a tokenizer file that every executor can open, for a
-    tokenizer that never joins words over white space. A document is its ids and then
+    ``tokenizer`` is the path of a tokenizer file that every executor can open, of the kind
+    that ``WordEncoder`` takes. A document is its ids and then
     ``END_ID``; a null text has only that. Pieces hold ``ids`` (little-endian unsigned 32-bit
     numbers), their ``start`` in the document, its ``doc_tokens``, and their ``offset`` in
     window ``sequence_id`` of length ``tier``, which belongs to ``step``. Each task packs
@@ -150,7 +161,7 @@ def pack_documents(
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         packer = TierPacker(tiers, step_tokens, TaskContext.get().partitionId() << 32)
         kind, end = None, END_ID.to_bytes(4, "little")
 
