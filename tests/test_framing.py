@@ -125,6 +125,19 @@ def test_duplicate_rows_count_once(spark):
     assert [f["status"] for f in frames] == ["complete"]
 
 
+@pytest.mark.parametrize("timeout", [None, 60])
+def test_a_claim_of_far_more_segments_than_follow(spark, timeout):
+    # A made-up header with an absurd segment count takes what follows and nothing more.
+    rows = to_rows([header("A", SNAPS["A"], segments=10**12), *S["A"], H["B"], *S["B"]])
+    frames = run(spark, rows, timeout=timeout)
+    assert [(f["snapshot_id"], f["status"], f["segments_received"]) for f in frames] == [("A", "incomplete", 7)]
+
+
+def test_a_header_behind_much_white_space(spark):
+    frames = run(spark, to_rows([b" " * 200 + H["C"], *S["C"]]))
+    assert [f["status"] for f in frames] == ["complete"]
+
+
 def test_labels(spark):
     rows = to_rows([b"junk", H["C"], *S["C"], b"tail"])
     df = spark.createDataFrame(rows, RECORD)

@@ -20,8 +20,11 @@ records, so no step here gathers a whole shard in one task:
    rank of every chunk (``_chunk_entries``).
 4. Each chunk re-walks from its true entry (``_walk_chunk``) and emits the frames
    it accepts.
-5. Accepted headers are exploded to the ranks they own and joined back to the
-   records on (stream, shard_id, rank).
+5. Accepted frames never overlap, so each record looks up the last accepted header
+   at or before it (``locate_records``); a frame's size costs nothing by itself.
+
+With a timeout, ``gap_closings`` first finds where arrival gaps end frames, again per
+chunk with a small table that carries open frames on to later chunks.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from ..functions.snapshot import floor_div
 from ..functions.text import record_text
 from ..schemas import SHARD
 from .ordering import rank_within
-from ..session import ship_package
+from ..session import ship_package, stage
 
 # Records that are JSON objects start with '{' after optional JSON white space. Checking
 # the hex of the first bytes spares parsing the raw sample records, which are the bulk.
@@ -195,7 +198,112 @@ def walk_frames(candidates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     )
 
 
-def frame_ends(candidates: DataFrame, ranked: DataFrame, timeout_seconds: float | None = None) -> DataFrame:
+class OpenFrames:
+    """Open frames with the latest arrival that each has seen.
+
+    A frame opened later has seen part of what an earlier one has, so its latest arrival
+    is never greater. A gap therefore closes frames from the end of ``held``, and frames
+    that have seen the same latest arrival share one entry and one fate.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.held: list[tuple[int, list]] = []
+        self.closed: list[tuple] = []
+
+    def pass_run(self, rank: int, arrival: int, top: int, opened=None) -> None:
+        """Take records from ``rank`` on, the first at ``arrival``, the latest at ``top``; ``opened`` is a frame that the first opens."""
+        while self.held and arrival - self.held[-1][0] > self.limit:
+            self.closed += [(frame, rank) for frame in self.held.pop()[1]]
+        frames = [] if opened is None else [opened]
+        while self.held and self.held[-1][0] <= top:
+            few, many = sorted((frames, self.held.pop()[1]), key=len)
+            many += few
+            frames = many
+        if frames:
+            self.held.append((top, frames))
+
+
+def _chunk_gaps(limit: int):
+    """Close a chunk's frames at its gaps; list those still open, and the runs that could close frames of earlier chunks."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("rank")
+        frames, steps = OpenFrames(limit), []
+        for rank, arrival, top, opens in zip(*(pdf[c].tolist() for c in ("rank", "arrival", "top", "opens"))):
+            frames.pass_run(rank, arrival, top, rank if opens else None)
+            if steps and arrival - peak <= limit:
+                peak = steps[-1][3] = max(peak, top)
+            else:
+                steps.append([False, rank, arrival, top, None])
+                peak = top
+        rows = steps + [[True, frame, None, None, closing] for frame, closing in frames.closed]
+        rows += [[True, frame, None, top, None] for top, held in frames.held for frame in held]
+        out = pd.DataFrame({
+            name: pd.array(values, "boolean" if name == "frame" else "Int64")
+            for name, values in zip(("frame", "rank", "arrival", "top", "closing"), zip(*rows))
+        })
+        return out.assign(**{c: pdf[c].iloc[0] for c in (*SHARD, "chunk")})
+
+    return run
+
+
+def _carry_open_frames(limit: int):
+    """Follow the frames left open by each chunk of a shard through the runs of later chunks."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["chunk", "frame", "rank"])
+        frames = OpenFrames(limit)
+        for chunk, is_frame, rank, arrival, top in zip(*(pdf[c].tolist() for c in ("chunk", "frame", "rank", "arrival", "top"))):
+            if is_frame:
+                frames.held.append((top, [(chunk, top)]))
+            else:
+                frames.pass_run(rank, arrival, top)
+        return pd.DataFrame({
+            "stream": pdf["stream"].iloc[0],
+            "shard_id": pdf["shard_id"].iloc[0],
+            "chunk": np.asarray([chunk for (chunk, _), _ in frames.closed], np.int64),
+            "top": np.asarray([top for (_, top), _ in frames.closed], np.int64),
+            "later": np.asarray([rank for _, rank in frames.closed], np.int64),
+        })
+
+    return run
+
+
+def gap_closings(candidates: DataFrame, ranked: DataFrame, limit_us: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Where arrival gaps would close the frames that ``candidates`` open: (stream, shard_id, rank, closing).
+
+    ``closing`` is the rank of the first record that arrives more than ``limit_us`` after
+    the latest arrival since ``rank``; frames without one are left out. Only runs of
+    records between gaps or candidates reach Python, not the records themselves.
+    """
+    ship_package(ranked.sparkSession)
+    opens = candidates.select(*SHARD, "rank", F.lit(True).alias("opens"))
+    timed = ranked.select(
+        *SHARD, "rank", F.unix_micros("arrival_ts").alias("arrival"), floor_div(F.col("rank") - 1, F.lit(chunk_rows)).alias("chunk")
+    ).where("arrival is not null").join(opens, [*SHARD, "rank"], "left")
+    in_chunk = Window.partitionBy(*SHARD, "chunk").orderBy("rank")
+    gap = F.coalesce(F.col("arrival") - F.lag("arrival").over(in_chunk) > limit_us, F.lit(True))
+    runs = (
+        timed.withColumn("starts", (gap | F.col("opens").isNotNull()).cast("long"))
+        .withColumn("run", F.sum("starts").over(in_chunk))
+        .groupBy(*SHARD, "chunk", "run")
+        .agg(F.min_by("arrival", "rank").alias("arrival"), F.max("arrival").alias("top"), F.min("rank").alias("rank"),
+             F.coalesce(F.max("opens"), F.lit(False)).alias("opens"))
+    )
+    fields = "stream string, shard_id string, chunk long, frame boolean, rank long, arrival long, top long, closing long"
+    found = stage(runs.groupBy(*SHARD, "chunk").applyInPandas(_chunk_gaps(limit_us), fields))
+    still_open = found.where("frame and closing is null")
+    # Frames of a chunk with the same latest arrival close together, so one row stands for them.
+    held = still_open.groupBy(*SHARD, "chunk", "frame", "top").agg(F.min("rank").alias("rank")).withColumn("arrival", F.col("top"))
+    steps = found.where("not frame").select(*held.columns)
+    later = steps.union(held).groupBy(*SHARD).applyInPandas(
+        _carry_open_frames(limit_us), "stream string, shard_id string, chunk long, top long, later long"
+    )
+    carried = still_open.join(later, [*SHARD, "chunk", "top"]).select(*SHARD, "rank", F.col("later").alias("closing"))
+    return found.where("frame and closing is not null").select(*carried.columns).union(carried)
+
+
+def frame_ends(candidates: DataFrame, ranked: DataFrame, timeout_seconds: float | None = None,
+               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``end``, the last rank a candidate's frame covers, capped at the shard's last rank.
 
     Without a timeout a frame covers its header and the next ``segments`` ranks. With
@@ -203,31 +311,15 @@ def frame_ends(candidates: DataFrame, ranked: DataFrame, timeout_seconds: float
     after the latest arrival among the frame's records so far.
     """
     last = ranked.groupBy(*SHARD).agg(F.max("rank").alias("_last"))
-    c = candidates.join(last, on=SHARD)
     full_end = F.col("rank") + F.least(F.col("segments"), F.col("_last") - F.col("rank"))
-    c = c.withColumn("end", F.greatest(F.col("rank"), full_end)).drop("_last")
+    c = candidates.join(last, on=SHARD).withColumn("end", full_end).drop("_last")
     if timeout_seconds is None:
         return c
-    limit_us = int(round(timeout_seconds * 1_000_000))
-    spans = c.select(
-        *SHARD,
-        F.col("rank").alias("_open"),
-        F.explode(F.sequence(F.col("rank"), F.col("end"))).alias("rank"),
-    )
-    arrivals = ranked.select(*SHARD, "rank", F.unix_micros("arrival_ts").alias("_arr"))
-    members = spans.join(arrivals, on=[*SHARD, "rank"])
-    so_far = Window.partitionBy(*SHARD, "_open").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    members = members.withColumn("_prev_max", F.max("_arr").over(so_far))
-    breaks = (
-        members.where(F.col("_arr") - F.col("_prev_max") > limit_us)
-        .groupBy(*SHARD, "_open")
-        .agg(F.min("rank").alias("_break"))
-        .withColumnRenamed("_open", "rank")
-    )
+    closings = gap_closings(c, ranked, int(round(timeout_seconds * 1_000_000)), chunk_rows)
     return (
-        c.join(breaks, on=[*SHARD, "rank"], how="left")
-        .withColumn("end", F.when(F.col("_break").isNotNull(), F.col("_break") - 1).otherwise(F.col("end")))
-        .drop("_break")
+        c.join(closings, on=[*SHARD, "rank"], how="left")
+        .withColumn("end", F.least("end", F.col("closing") - 1))
+        .drop("closing")
     )
 
 
@@ -242,28 +334,42 @@ def record_candidates(records: DataFrame) -> DataFrame:
     return header_candidates(heads)
 
 
+def locate_records(ranked: DataFrame, headers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add to every record its frame's ``attempt`` and ``snapshot_id`` and its ``segment_index`` there.
+
+    The index is -1 for the header; all three are null outside frames. Frames never
+    overlap, so only the last header at or before a record can own it. It is looked up
+    per chunk of ranks, with one row per chunk to bring in a header from before.
+    """
+    frame = F.struct(F.col("rank").alias("open"), "end", "attempt", "snapshot_id").alias("_frame")
+    marked = ranked.join(headers.select(*SHARD, "rank", frame), on=[*SHARD, "rank"], how="left").withColumn(
+        "_chunk", floor_div(F.col("rank") - 1, F.lit(chunk_rows))
+    )
+    before = Window.partitionBy(*SHARD).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy(*SHARD, "_chunk").agg(F.max("_frame").alias("_last")).select(
+        *SHARD, "_chunk", F.max("_last").over(before).alias("_carried")
+    )
+    inside = Window.partitionBy(*SHARD, "_chunk").orderBy("rank")
+    owned = marked.withColumn("_frame", F.last("_frame", ignorenulls=True).over(inside)).join(carried, on=[*SHARD, "_chunk"])
+    owned = owned.withColumn("_frame", F.coalesce("_frame", "_carried"))
+    owned = owned.withColumn("_frame", F.when(F.col("rank") <= F.col("_frame.end"), F.col("_frame")))
+    return owned.select(
+        *ranked.columns, "_frame.attempt", "_frame.snapshot_id", (F.col("rank") - F.col("_frame.open") - 1).alias("segment_index")
+    )
+
+
 def assign_frames(ranked: DataFrame, candidates: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                  timeout_seconds: float | None = None):
+                  timeout_seconds: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Frame a shard table.
 
     ``ranked`` has one row per distinct record: (stream, shard_id, seq, rank,
     arrival_ts, ...) without the bytes; ``candidates`` comes from
-    ``record_candidates``. Returns ``(headers, members)``: the accepted headers with
-    their manifest fields, ``rank`` and ``end``, and one row per segment record
-    (stream, shard_id, rank, attempt, segment_index).
+    ``record_candidates``. Returns ``(headers, located)``: the accepted headers with
+    their manifest fields, ``rank`` and ``end``, and ``ranked`` with the place of
+    every record (see ``locate_records``).
     """
     ranks = ranked.select(*SHARD, "seq", "rank")
-    cands = frame_ends(candidates.join(ranks, on=[*SHARD, "seq"]), ranked, timeout_seconds)
+    cands = frame_ends(candidates.join(ranks, on=[*SHARD, "seq"]), ranked, timeout_seconds, chunk_rows)
     accepted = walk_frames(cands, chunk_rows)
-    headers = cands.join(accepted, on=[*SHARD, "rank"], how="left_semi").withColumnRenamed("seq", "attempt")
-    members = headers.select(
-        *SHARD,
-        "attempt",
-        "end",
-        F.col("rank").alias("_open"),
-        F.explode(F.sequence(F.col("rank") + 1, F.greatest(F.col("end"), F.col("rank") + 1))).alias("rank"),
-    ).where((F.col("rank") > F.col("_open")) & (F.col("rank") <= F.col("end")))
-    members = members.select(
-        *SHARD, "rank", "attempt", (F.col("rank") - F.col("_open") - 1).cast("int").alias("segment_index")
-    )
-    return headers, members
+    headers = stage(cands.join(accepted, on=[*SHARD, "rank"], how="left_semi").withColumnRenamed("seq", "attempt"))
+    return headers, locate_records(ranked, headers, chunk_rows)

@@ -46,20 +46,21 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
         records = records.where(F.col("shard_id") == shard_id)
     ranked = stage(rank_in_shard(shard_keys(records), bucket_rows=chunk_rows))
     cands = stage(record_candidates(records))
-    headers, members = assign_frames(ranked, cands, chunk_rows, timeout_seconds)
-    headers = stage(headers)
+    headers, located = assign_frames(ranked, cands, chunk_rows, timeout_seconds)
 
     # One pass over the segment records: join them to their bytes on the record key,
     # drop redelivered copies on that same partitioning, then count, sum and
-    # concatenate per frame in index order.
-    located = members.join(ranked.select(*SHARD, "rank", "seq", "arrival_ts", "bytes"), on=[*SHARD, "rank"])
+    # concatenate per frame in index order. Frames cut short keep no bytes, so a header
+    # that claims far more segments than follow costs no memory.
+    whole = headers.where(F.col("end") - F.col("rank") == F.col("segments")).select(*SHARD, "attempt", F.lit(True).alias("_whole"))
+    members = located.where("segment_index >= 0").join(whole, on=[*SHARD, "attempt"], how="left")
     data = records.select(*RECORD_KEY, "data")
-    joined = located.join(data, on=RECORD_KEY).dropDuplicates(RECORD_KEY)
+    joined = members.drop("snapshot_id").join(data, on=RECORD_KEY).dropDuplicates(RECORD_KEY)
     parts = joined.groupBy(*SHARD, "attempt").agg(
         F.count(F.lit(1)).alias("segments_received"),
         F.sum("bytes").alias("bytes_received"),
         F.max("arrival_ts").alias("last_segment_arrival"),
-        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index)").alias("payload"),
+        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index) FILTER (WHERE _whole)").alias("payload"),
     )
     head = headers.join(ranked.select(*SHARD, "rank", "arrival_ts"), on=[*SHARD, "rank"]).select(
         *SHARD,
@@ -214,23 +215,10 @@ def frame_labels(records: DataFrame, stream: str = CAPTURE_STREAM, chunk_rows: i
     """Label every distinct record of the stream as header, segment or skipped."""
     records = records.where(F.col("stream") == stream)
     ranked = stage(rank_in_shard(shard_keys(records), bucket_rows=chunk_rows))
-    headers, members = assign_frames(ranked, stage(record_candidates(records)), chunk_rows)
-    headers = stage(headers)
-    ids = headers.select(*SHARD, "attempt", "snapshot_id")
-    head_rows = headers.select(*SHARD, "rank", F.lit("header").alias("kind"), "attempt", "snapshot_id",
-                               F.lit(-1).alias("segment_index"))
-    seg_rows = members.join(ids, on=[*SHARD, "attempt"]).select(
-        *SHARD, "rank", F.lit("segment").alias("kind"), "attempt", "snapshot_id", "segment_index"
-    )
-    labels = head_rows.unionByName(seg_rows)
-    joined = ranked.join(labels, on=[*SHARD, "rank"], how="left")
-    return joined.select(
-        *SHARD, "seq",
-        F.coalesce("kind", F.lit("skipped")).alias("kind"),
-        "attempt", "snapshot_id",
-        F.col("segment_index").cast("int").alias("segment_index"),
-        "bytes",
-    )
+    _, located = assign_frames(ranked, stage(record_candidates(records)), chunk_rows)
+    index = F.col("segment_index")
+    kind = F.when(index.isNull(), F.lit("skipped")).when(index < 0, F.lit("header")).otherwise(F.lit("segment"))
+    return located.select(*SHARD, "seq", kind.alias("kind"), "attempt", "snapshot_id", index.cast("int").alias("segment_index"), "bytes")
 
 
 def stored_manifest_check(stored: DataFrame, records: DataFrame, stream: str = CAPTURE_STREAM) -> DataFrame:
