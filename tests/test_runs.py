@@ -4,8 +4,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidepool.operators.transfer import consume_frames, verified
-from tidepool.plans.runs import consume_and_store, publish_captures
+from tidepool.operators.feeds import document_records
+from tidepool.plans.runs import consume_and_store, copy_records, publish_captures, publish_feed_documents
 from tidepool.schemas import CAPTURE, RECORD
+from tidepool.sources.tables import read_table
 
 from normalize import rows as normal_rows
 
@@ -54,3 +56,21 @@ def test_unsafe_ids_are_rejected_not_stored(spark):
     assert not os.path.exists(store) or os.listdir(store) == []
     assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["unsafe_id"]
     assert normal_rows(verified(consume_frames(recs)).collect())
+
+
+def test_documents_and_copied_records_read_back_and_a_rerun_adds_nothing(spark, small_dir):
+    folder = os.path.join(tempfile.mkdtemp(prefix="runs-test-"), "stream")
+    responses, records = read_table(spark, small_dir, "feed_responses"), read_table(spark, small_dir, "records")
+    for _ in range(2):
+        publish_feed_documents(spark, responses, folder)
+        copy_records(spark, records, folder, shards=3)
+    stored = spark.read.parquet(folder)
+    docs = stored.where("stream = 'market-docs'").select("arrival_ts", "data").collect()
+    assert normal_rows(docs) == normal_rows(document_records(responses).select(F.col("fetched_at").alias("arrival_ts"), "data").collect())
+    copied = stored.where("stream = 'ops-text-copy'")
+    texts = records.where("stream = 'ops-text'").dropDuplicates(["stream", "shard_id", "seq"])
+    columns = ["partition_key", "arrival_ts", "data"]
+    assert normal_rows(copied.select(*columns).collect()) == normal_rows(texts.select(*columns).collect())
+    for shard in copied.groupBy("shard_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count_distinct("seq").alias("n")).collect():
+        assert (shard.low, shard.high) == (1, shard.n)
+    assert copied.select("partition_key", "shard_id").distinct().count() == copied.select("partition_key").distinct().count()

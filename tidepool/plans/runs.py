@@ -89,6 +89,17 @@ def publish_captures(spark: SparkSession, captures: DataFrame, folder: str, stre
     return recs
 
 
+def _append_new(spark: SparkSession, sent: DataFrame, folder: str, stream: str, shards: int, order: list[str]) -> DataFrame:
+    """Append to a record folder what its stream does not hold yet, so a rerun sends nothing again."""
+    existing = read_existing(spark, folder, stream)
+    if existing is not None:
+        same = ["partition_key", "arrival_ts", "data"]
+        sent = sent.join(existing.select(*same), same, "left_anti")
+    recs = stage(assign_shards_and_seq(sent, stream, shards, order, existing))
+    write_records(recs, folder)
+    return recs
+
+
 def publish_feed_entries(spark: SparkSession, responses: DataFrame, folder: str, stream: str = "market-feed",
                          partition_key: str = "feed-poller", shards: int = 4,
                          quarantine: str | None = None) -> DataFrame:
@@ -97,16 +108,27 @@ def publish_feed_entries(spark: SparkSession, responses: DataFrame, folder: str,
     sent = entries.select("partition_key", F.col("fetched_at").alias("arrival_ts"), "data",
                           F.col("response_id").cast("string").alias("shard_id"),
                           F.col("entry_index").cast("long").alias("seq"))
-    existing = read_existing(spark, folder, stream)
-    if existing is not None:  # a rerun sends nothing again
-        sent = sent.join(existing.select("partition_key", "arrival_ts", "data"), ["partition_key", "arrival_ts", "data"], "left_anti")
-    recs = stage(assign_shards_and_seq(sent, stream, shards, ["arrival_ts", "shard_id", "seq"], existing))
-    write_records(recs, folder)
+    recs = _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id", "seq"])
     if quarantine:
         feed_ops.quarantined_responses(responses).write.mode("overwrite").parquet(quarantine)
     return recs
 
 
+def publish_feed_documents(spark: SparkSession, responses: DataFrame, folder: str, stream: str = "market-docs",
+                           partition_key: str = "docs-poller", shards: int = 4) -> DataFrame:
+    """Append one record per whole feed response to a record folder, in fetch order."""
+    sent = feed_ops.document_records(responses, partition_key).select(
+        "partition_key", F.col("fetched_at").alias("arrival_ts"), "data", F.col("response_id").cast("string").alias("shard_id"))
+    return _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id"])
+
+
+def copy_records(spark: SparkSession, records: DataFrame, folder: str, source_stream: str = "ops-text",
+                 stream: str = "ops-text-copy", shards: int = 16) -> DataFrame:
+    """Append the records of one stream to another, dealt over ``shards`` shards by partition key, in arrival order."""
+    sent = records.where(F.col("stream") == source_stream).dropDuplicates(["stream", "shard_id", "seq"])
+    return _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id", "seq"])
+
+
 def upsert_latest_entries(spark: SparkSession, responses: DataFrame, current: str) -> DataFrame:
     """Merge the latest entry per symbol into the current table at ``current``.
 
