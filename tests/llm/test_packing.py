@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidepool.llm.frames import begin_work, remembered
 from tidepool.llm.packing import pack_documents
 
 
@@ -33,3 +34,12 @@ def test_pieces_give_back_every_document_and_windows_are_full(documents):
             at += length
         gaps += at != tier
     assert gaps <= 8  # at most one for each task
+
+
+def test_a_worker_remembers_only_for_the_same_work():
+    begin_work("packing")
+    first = remembered(list, "ab")
+    begin_work("packing")
+    assert remembered(list, "ab") is first
+    begin_work("joining")
+    assert remembered(list, "ab") is not first

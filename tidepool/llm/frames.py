@@ -9,10 +9,34 @@ from pyspark.sql import DataFrame
 from ..session import ship_package, work_path
 
 
+_REMEMBERED: dict = {}
+
+
+def remembered(make: Callable, *args):
+    """``make(*args)``, which a Python worker keeps for its next tasks until ``map_batches`` gives it other work."""
+    key = (make, args)
+    if key not in _REMEMBERED:
+        _REMEMBERED[key] = make(*args)
+    return _REMEMBERED[key]
+
+
+def begin_work(name: str) -> None:
+    """Forget what tasks of work with another name remembered, so that it takes no memory from this one."""
+    if _REMEMBERED.get("work") != name:
+        _REMEMBERED.clear()
+        _REMEMBERED["work"] = name
+
+
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    work = f"{function.__module__}.{function.__qualname__}"
+
+    def run(batches):
+        begin_work(work)
+        return function(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, key: str, function: Callable, schema) -> DataFrame:

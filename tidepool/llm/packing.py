@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .frames import map_batches
+from .frames import map_batches, remembered
 
 #: Window lengths in tokens, each a power of two; a document goes to the shortest that holds it.
 TIERS = (512, 1024, 2048, 4096)
@@ -59,12 +58,6 @@ class WordEncoder:
             yield b"".join(map(get, own))
 
 
-@functools.cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a worker runs."""
-    return WordEncoder(path)
-
-
 class TierPacker:
     """Fill windows of every tier from a stream of documents.
 
@@ -161,7 +154,7 @@ def pack_documents(
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = remembered(WordEncoder, tokenizer)
         packer = TierPacker(tiers, step_tokens, TaskContext.get().partitionId() << 32)
         kind, end = None, END_ID.to_bytes(4, "little")
 
