@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from tidepool.llm import ngram_join
 from tidepool.llm.components import connected_components
 from tidepool.llm.ngram_join import keep_one_of_each_group, near_duplicate_groups
 
@@ -54,6 +57,26 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in left.collect()) == sorted({g for _, g in brute_groups(rows).values()})
 
 
+def test_a_large_group_with_few_probes_is_compared_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TREE_SETS", 16)
+    monkeypatch.setattr(ngram_join, "GROUP_PAIRS", 20)
+    held = []
+
+    def map_groups(df, key, function, schema):
+        held.extend(r["count"] for r in df.groupBy(key).count().collect())
+        return original(df, key, function, schema)
+
+    original = ngram_join.map_groups
+    monkeypatch.setattr(ngram_join, "map_groups", map_groups)
+    owners = {i: 0 if i < 600 else 600 for i in range(603)}
+    sets = [(i, bytearray(np.array([*range(100), 1000 + i], np.uint64).tobytes())) for i in owners]
+    prefixes = spark.createDataFrame([(5, i, 101, 0, 0.0, own) for i, own in owners.items()], "token long, id long, n long, place long, common double, own long")
+    counts = spark.sparkContext.broadcast(np.ones(ngram_join.COUNT_CELLS, np.uint32))
+    links = ngram_join._cross_links(prefixes, spark.createDataFrame(sets, "id long, tokens binary"), counts, 75).collect()
+    assert {r.a for r in links} == {600, 601, 602} and all(r.b < 600 for r in links)
+    assert sum(held) == 600 + 3 * 38 and max(held) <= 200
+
+
 def test_empty_table_has_no_groups(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 

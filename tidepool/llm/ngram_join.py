@@ -325,11 +325,11 @@ def _cross_links(prefixes: DataFrame, sets: DataFrame, counts, percent: int) ->
     probes = staged(meet.select("id", "group").distinct(), "candidates")
     asked = probes.groupBy("group").agg(F.count("*").alias("probes"))
     rounds = F.ceil(F.col("probes") / GROUP_PAIRS)
-    # Each tree is compared with its probes in rounds; a task gets the trees of one bundle.
-    bundles = max(1, -(-probes.count() // GROUP_PAIRS))
-    bundle = F.pmod(F.xxhash64("own", "tree", "round"), F.lit(bundles)).alias("bundle")
     trees = F.ceil(F.col("group.size") / TREE_SETS)
-    asked = asked.select(F.col("group.own").alias("own"), "group", trees.alias("trees"), rounds.alias("rounds"))
+    asked = asked.select(F.col("group.own").alias("own"), "group", trees.alias("trees"), rounds.alias("rounds"), "probes")
+    # Each tree is compared with its probes in rounds. The sets sent for all of them say how many bundles keep each one small.
+    sent_sets = asked.agg(F.sum(F.col("group.size") * F.col("rounds") + F.col("probes") * F.col("trees"))).first()[0] or 0
+    bundle = F.pmod(F.xxhash64("own", "tree", "round"), F.lit(max(1, -(-sent_sets // GROUP_PAIRS)))).alias("bundle")
     filed = members.join(asked, "own").withColumn("tree", F.pmod(F.xxhash64("id"), F.col("trees"))).withColumn(
         "round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1))
     ).select("own", "tree", "round", "id", F.lit(False).alias("probe"))
