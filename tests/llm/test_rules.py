@@ -40,6 +40,23 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     }
 
 
+def test_licence_files_headers_and_spdx_lines(spark):
+    texts = licenses.full_texts()
+    mit = ("MIT License\n\nCopyright (c) 2020 A. Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\n"
+           "furnished to do so, subject to the following conditions:\n\nThe above copyright notice shall be included in all copies.\n")
+    gpl = ("/*\n * A tool.\n *\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint main;\n")
+    cases = {f"{name}/LICENSE": (text, name) for name, text in texts.items()} | {
+        "m/LICENSE": (mit, "MIT"), "m/a.c": ("int x;", "MIT"), "m/b.c": (gpl, "GPL-2.0"), "m/c.py": ("# SPDX-License-Identifier: MIT OR Apache-2.0\nx = 1", "MIT OR Apache-2.0"),
+        "m/d.c": ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"), "t/COPYING": ("MIT License", "MIT"),
+        "n/LICENSE": ("You need a licence to drive the car, and the state gives it to those who pass. " * 20, None),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in cases.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == {path: name for path, (_, name) in cases.items()}
+
+
 TEXTS = [None, "", " \n\t", "a b c a b c", "x\ny\nx\n\n \nx ", "One # two\x0bthree $|<> a a a a a", "é ü ö " * 30, "w " * 500, "p q r s p q r t\np q r"]
 
 
