@@ -215,23 +215,21 @@ def score_texts(documents: DataFrame, key: str, text: str, trained: str, model:
     parts = part_count(documents.sparkSession)
     kind = documents.schema[key].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    fields = f"key {kind}, trained boolean, n_tokens long, n_known double, base_score double, score double"
+    fields = f"key {kind}, trained boolean, n_tokens long, n_known double, base_score double, score double, block long"
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, classes, follows, totals = shared.value
         base = np.log10(vocabulary.tokens + EXTRA * (vocabulary.types + 1))
         known_log = np.log10(np.append(vocabulary.counts, 1 - EXTRA) + EXTRA)
-        uid = first_uid()
+        uid = block = first_uid()
         held: list[tuple] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            first = held[0][0][0] if len(held[0][0]) else uid
-            owners = np.concatenate([h[0] for h in held]) - first
-            dealt = deal_out(parts, first, np.concatenate([h[1] for h in held]), owners, np.concatenate([h[2] for h in held]))
+            dealt = deal_out(parts, block, *(np.concatenate([h[i] for h in held]) for i in (1, 0, 2)))
             held.clear()
             for name, t in (("key", key_kind), ("trained", pa.bool_()), ("n_tokens", pa.int64()), *((c, pa.float64()) for c in ("n_known", "base_score", "score"))):
                 dealt = dealt.append_column(name, pa.nulls(len(dealt), t))
-            yield from dealt.combine_chunks().to_batches()
+            yield from dealt.append_column("block", dealt.column("uid")).combine_chunks().to_batches()
 
         for batch in batches:
             key_kind = batch.column(0).type
@@ -250,35 +248,51 @@ def score_texts(documents: DataFrame, key: str, text: str, trained: str, model:
                 sums = [np.add.reduceat(x, starts) for x in (((place >= 0) | ((seen == END) & (vocabulary.texts > 0))).astype(float), alone, step + inside)]
                 columns = [
                     pa.array((uid + np.arange(n)) % parts, pa.int32()), pa.array(uid + np.arange(n)), *(pa.nulls(n, pa.binary()) for _ in range(3)),
-                    batch.column(0).slice(row, n), learned, pa.array(np.diff(bounds) + 1), *map(pa.array, sums),
+                    batch.column(0).slice(row, n), learned, pa.array(np.diff(bounds) + 1), *map(pa.array, sums), pa.array(np.full(n, block)),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    columns, ["part", "uid", "owners", "tokens", "amounts", "key", "trained", "n_tokens", "n_known", "base_score", "score"]
+                    columns, ["part", "uid", "owners", "tokens", "amounts", "key", "trained", "n_tokens", "n_known", "base_score", "score", "block"]
                 )
                 rare = at < 0
                 owner = np.repeat(np.arange(n), np.diff(bounds))[rare]
                 if len(owner):
-                    held.append((uid + owner, words[rare], np.asarray(learned.to_pylist(), np.int64)[owner]))
+                    held.append((uid - block + owner, words[rare], np.asarray(learned.to_pylist(), np.int64)[owner]))
                 uid += n
                 if sum(len(h[0]) for h in held) >= BLOCK_ENTRIES:
                     yield from flush()
+                    block = uid
         if held:
             yield from flush()
 
     def answers(rows: pa.Table) -> pa.Table:
-        own = rows.filter(pc.is_null(rows.column("tokens"))).select(["uid", "key", "trained", "n_tokens", "n_known", "base_score", "score"])
-        index, owners, amounts, n = collect_entries(rows.filter(pc.is_valid(rows.column("tokens"))))
+        """The rows of documents as they are, and for each block one row with the sums for all its documents."""
+        own = rows.filter(pc.is_null(rows.column("tokens"))).drop_columns(["part"])
+        entries = rows.filter(pc.is_valid(rows.column("tokens")))
+        index, owners, amounts, n = collect_entries(entries)
         counts = np.bincount(index, weights=amounts, minlength=n)[index]
         found, known, logs = sums_by_document(owners, counts > 0, np.log10(counts + EXTRA))
-        columns = {"uid": found, "key": pa.nulls(len(found), own.schema.field("key").type), "trained": pa.nulls(len(found), pa.bool_()),
-                   "n_tokens": pa.nulls(len(found), pa.int64()), "n_known": known, "base_score": logs, "score": logs}
-        return pa.concat_tables([own, pa.table(columns)])
+        blocks = np.unique(np.asarray(entries.column("uid").to_pylist(), np.int64))
+        cuts = np.append(np.searchsorted(found, blocks), len(found))
+        pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        places = found - np.repeat(blocks, np.diff(cuts))
+        packed = {"block": blocks, "owners": pack(places.astype(np.int32)), "tokens": pack(known.astype(np.int32)), "amounts": pack(logs)}
+        return pa.concat_tables([own, pa.table({f.name: packed.get(f.name, pa.nulls(len(blocks), f.type)) for f in own.schema}, own.schema)])
+
+    def settle(rows: pa.Table) -> pa.Table:
+        """Add up the sums for the documents of a block."""
+        own, sums = rows.filter(pc.is_valid(rows.column("uid"))), rows.filter(pc.is_null(rows.column("uid")))
+        read = lambda name, t: np.frombuffer(b"".join(sums.column(name).to_pylist()), t)
+        place, owners = own.column("uid").to_numpy() - own.column("block").to_numpy(), read("owners", np.int32)
+        known, logs = (np.bincount(owners, weights=x, minlength=len(own))[place] for x in (read("tokens", np.int32), read("amounts", np.float64)))
+        column = lambda name, more: pa.array(own.column(name).to_numpy() + more)
+        return pa.table({
+            key: own.column("key"), trained: own.column("trained"), "n_tokens": own.column("n_tokens"),
+            "n_known": column("n_known", known).cast(pa.int64()), "base_score": column("base_score", logs), "score": column("score", logs),
+        })
 
     dealt = map_batches(documents.select(key, text, trained), entries, f"{ENTRY_FIELDS}, {fields}")
-    return map_groups(dealt, "part", answers, f"uid long, {fields}").groupBy("uid").agg(
-        F.max("key").alias(key), F.max("trained").alias(trained), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
-    ).drop("uid")
+    answered = map_groups(dealt, "part", answers, f"{ENTRY_FIELDS}, {fields}".removeprefix("part int, "))
+    return map_groups(answered, "block", settle, f"`{key}` {kind}, `{trained}` boolean, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
