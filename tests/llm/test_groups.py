@@ -57,6 +57,14 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in left.collect()) == sorted({g for _, g in brute_groups(rows).values()})
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(documents):
+    text = "one two three four five six"
+    rows = [(1, text), (1, text), (None, text), (None, text), (None, "other"), (None, "other"), (2, "more"), (2, "more"), (3, text), (None, None)]
+    assert sorted(keep_one_of_each_group(documents(rows)).select("doc_id", "text").collect(), key=str) == sorted(
+        [(1, text), (None, "other"), (2, "more"), (None, None)], key=str
+    )
+
+
 def test_a_large_group_with_few_probes_is_compared_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TREE_SETS", 16)
     monkeypatch.setattr(ngram_join, "GROUP_PAIRS", 20)

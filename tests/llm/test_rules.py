@@ -1,5 +1,6 @@
 """Sharding, URL rules, licences, quality, language, decontamination, archives and scores on small made-up rows."""
 
+import math
 import re
 from collections import Counter
 
@@ -73,6 +74,43 @@ def test_quality_measures_equal_a_plain_count(documents):
         assert (m.n_symbols, m.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines))), text
 
 
+def test_quality_limits_equal_quartiles_and_do_not_depend_on_order(spark):
+    shares = [(i * 7919 % 400) / 1000 for i in range(400)]
+    rows = [("en", "a" if i % 4 else "b", (100, 100, 0, int(x * 1000), 0, 1, 0)) for i, x in enumerate(shares)]
+    kind = ("lang string, source string, measures struct<n_words: long, word_chars: long, n_symbols: long, n_repeat_words: long, n_dup_lines: long, "
+            "n_lines: long, n_shouts: long>")
+    found = [
+        {r.source: r.repeat_share for r in quality.adaptive_limits(spark.createDataFrame(order, kind).repartition(n)).collect()}
+        for order, n in ((rows, 1), (rows[::-1], 7))
+    ]
+    assert found[0] == found[1]
+
+    def limit(values):
+        low, high = (sorted(values)[int(len(values) * q) - 1] for q in (0.25, 0.75))
+        return high + max(quality.FENCE * (high - low), quality.RULES["repeat_share"])
+
+    whole = limit([r[2][3] / 100 for r in rows])
+    for source, limit_found in found[0].items():
+        own = [r[2][3] / 100 for r in rows if r[1] == source]
+        weight = len(own) / (len(own) + quality.EVEN_ROWS)
+        assert limit_found == pytest.approx(weight * limit(own) + (1 - weight) * whole, rel=0.05)
+
+
+def test_scores_equal_a_plain_count(documents):
+    texts = {i: " ".join(f"w{(i * k * k) % (7 + i)}" for k in range(i % 9)) for i in range(60)} | {60: None, 61: " \n", 62: "W1 w1"}
+    rows = documents(list(texts.items())).withColumn("trained", F.col("doc_id") % 5 != 0)
+    vocabulary = class_model.count_vocabulary(rows.where("trained"), "text")
+    found = class_model.score_texts(rows, "doc_id", "text", "trained", class_model.fit_classes(rows.where("trained"), "text", vocabulary)).collect()
+    tokens = {k: [*(x or "").lower().split(), None] for k, x in texts.items()}
+    counts = Counter(t for k, x in tokens.items() if k % 5 for t in x)
+    base = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    assert len(found) == len(texts)
+    for r in found:
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known) == (len(own), sum(counts[t] > 0 for t in own))
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / base) for t in own))
+
+
 def test_benchmark_passages(documents, spark):
     item = " ".join(f"w{i}" for i in range(20))
     items = spark.createDataFrame([("1", item), ("2", "Short, ITEM"), ("3", None), ("4", item), (None, "x")], "item_id string, text string")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .frames import staged
+from .frames import staged, unused_name
 
 #: Measures that a rule looks at, with the least distance above the usual range that counts as unusual.
 RULES = {"symbol_share": 0.03, "repeat_share": 0.4, "dup_line_share": 0.4, "shout_share": 0.3}
 #: How far above the upper quartile a limit lies, in distances between the quartiles.
 FENCE = 3.0
-#: Sources with fewer rows of a language use the limits of the whole language.
-LEAST_ROWS = 100
+#: Rows at which the limits of a source count as much as those of its whole language; fewer rows count less, more count more.
+EVEN_ROWS = 100
+#: Width of a sketch's cells: neighbouring values differ by this factor.
+CELL_WIDTH = 1.02
 
 _WHITE = " \t\n\x0b\x0c\r"
 
@@ -67,24 +71,36 @@ def _shares(m: Column) -> dict[str, Column]:
 def adaptive_limits(measured: DataFrame, language: str = "lang", source: str = "source", measures: str = "measures") -> DataFrame:
     """The highest usual value of each rule's measure, per language and source.
 
-    Each group keeps a quantile sketch per measure; the sketches of a language's sources
-    merge into one for the language, which stands in for small sources. A limit is the
-    upper quartile plus ``FENCE`` times the distance between the quartiles, or plus the
-    rule's least distance if that is more. Null languages and sources are groups too.
+    Each group keeps a quantile sketch per measure: how many values lie in each cell of a
+    fixed scale. Sketches of a language's sources add up to one for the language, and give
+    the same limits whatever order the rows come in. A limit is the upper quartile plus
+    ``FENCE`` times the distance between the quartiles, or plus the rule's least distance if
+    that is more. The limits of a source and its language are mixed by a weight that grows
+    with the source's rows. Null languages and sources are groups too.
     """
     shares = _shares(F.col(measures))
-    own = measured.groupBy(F.col(language).alias("language"), F.col(source).alias("source")).agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(shares[k]).alias(k) for k in RULES)
+    cell = lambda x: F.when(x > 0, F.ceil(F.log(x) / math.log(CELL_WIDTH))).cast("long")
+    marks = F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), cell(shares[k]).alias("cell")) for k in RULES))).alias("mark")
+    own = measured.select(F.col(language).alias("language"), F.col(source).alias("source"), marks).groupBy("language", "source", "mark").agg(F.count("*").alias("n"))
+    own = staged(own.select("language", "source", "mark.*", "n"), "quality-sketches")
+    whole = own.groupBy("language", "rule", "cell").agg(F.sum("n").alias("n"))
+
+    def limits(sketch: DataFrame, *group: str) -> DataFrame:
+        by = Window.partitionBy(*group, "rule")
+        placed = sketch.withColumn("below", F.sum("n").over(by.orderBy(F.col("cell").asc_nulls_first()))).withColumn("rows", F.sum("n").over(by))
+        value = F.when(F.col("cell").isNull(), 0.0).otherwise(F.pow(F.lit(CELL_WIDTH), F.col("cell")))
+        low, high = (F.min(F.when(F.col("below") >= F.col("rows") * q, value)) for q in (0.25, 0.75))
+        least = F.create_map(*(F.lit(x) for pair in RULES.items() for x in pair))[F.col("rule")]
+        return placed.groupBy(*group, "rule").agg(F.max("rows").alias("rows"), low.alias("low"), high.alias("high")).select(
+            *group, "rule", "rows", (F.col("high") + F.greatest((F.col("high") - F.col("low")) * FENCE, least)).alias("limit")
+        )
+
+    both = limits(own, "language", "source").alias("own").join(
+        limits(whole, "language").alias("whole"), F.expr("own.language <=> whole.language and own.rule = whole.rule")
     )
-    own = staged(own, "quality-sketches")
-    whole = own.groupBy(F.col("language").alias("whole")).agg(*(F.kll_merge_agg_double(k).alias(f"whole_{k}") for k in RULES))
-
-    def limit(rule: str) -> Column:
-        sketch = F.when(F.col("n") < LEAST_ROWS, F.col(f"whole_{rule}")).otherwise(F.col(rule))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest((high - low) * FENCE, F.lit(RULES[rule]))
-
-    return own.join(whole, F.col("language").eqNullSafe(F.col("whole"))).select("language", "source", *(limit(k).alias(k) for k in RULES))
+    weight = F.col("own.rows") / (F.col("own.rows") + EVEN_ROWS)
+    mixed = both.select("own.language", "own.source", "own.rule", (weight * F.col("own.limit") + (1 - weight) * F.col("whole.limit")).alias("limit"))
+    return mixed.groupBy("language", "source").agg(*(F.max(F.when(F.col("rule") == k, F.col("limit"))).alias(k) for k in RULES))
 
 
 def fails_base_rules(m: Column) -> Column:
@@ -121,6 +137,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` (text, lang, source and more) that pass all rules, with their columns as they are."""
-    measured = measure_text(documents, into="_measures")
-    limits = staged(adaptive_limits(measured, measures="_measures"), "quality-limits")
-    return judge_quality(measured, limits, measures="_measures", into="_kept").where("_kept").select(*(f"`{c}`" for c in documents.columns))
+    measures, kept = unused_name(documents, "measures"), unused_name(documents, "kept")
+    measured = measure_text(documents, into=measures)
+    limits = staged(adaptive_limits(measured, measures=measures), "quality-limits")
+    return judge_quality(measured, limits, measures=measures, into=kept).where(F.col(kept)).select(*(f"`{c}`" for c in documents.columns))
