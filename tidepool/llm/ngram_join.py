@@ -395,8 +395,22 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, base, "documents"))
 
 
-def keep_one_of_each_group(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``documents`` without near duplicates: of each group the row with the smallest key stays."""
-    groups = near_duplicate_groups(documents, key)
-    extra = staged(groups.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct(), "duplicates")
-    return documents.join(extra, key, "left_anti").select(*(f"`{c}`" for c in documents.columns))
+def keep_one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` without near duplicates: of each group the row with the smallest key stays.
+
+    Of rows that repeat a key, and of rows without a key that have the same text, one stays;
+    the latter go if a row with a key has that text too.
+    """
+    columns = [f"`{c}`" for c in documents.columns]
+    groups = near_duplicate_groups(documents, key, text).select(F.col(key).alias("key"), "component_id")
+    found = groups.groupBy("key").agg(F.count("*").alias("rows"), F.max("component_id").alias("component_id"))
+    found = staged(found.where("key is null or rows > 1 or key != component_id"), "duplicates")
+    left = documents.join(found.select(F.col("key").alias(key)), key, "left_anti").select(columns)
+    again = found.where("rows > 1 and key = component_id").select(F.col("key").alias(key))
+    if again.head(1):
+        left = left.union(documents.join(again, key, "left_semi").select(columns).dropDuplicates([key]))
+    nameless = documents.where(F.col(key).isNull())
+    if found.where("key is null").head(1):
+        named = documents.where(F.col(key).isNotNull()).select(text)
+        left = left.where(F.col(key).isNotNull()).union(nameless.dropDuplicates([text]).join(named, text, "left_anti").select(columns))
+    return left
