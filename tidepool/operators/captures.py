@@ -84,7 +84,7 @@ def snapshot_plan(captures: DataFrame, snapshot_size: int = DEFAULT_SNAPSHOT_SIZ
         "width",
         "aligned_size",
         "snapshots",
-        (F.col("length") - last_offset).alias("last_length"),
+        F.when(~empty, F.col("length") - last_offset).alias("last_length"),
         F.when(~empty, epoch_to_timestamp(snapshot_time("start_time", F.lit(0), "width", "sample_rate"))).alias("first_time"),
         F.when(~empty, epoch_to_timestamp(snapshot_time("start_time", last_offset, "width", "sample_rate"))).alias("last_time"),
     )

@@ -22,6 +22,8 @@ from ..functions.json import (
     string_member,
 )
 
+from .ordering import prior_max_within
+
 _RESPONSE_COLS = ["response_id", "endpoint", "fetched_at", "landed_at", "http_status", "body"]
 
 
@@ -136,6 +138,24 @@ def price_history(responses: DataFrame) -> DataFrame:
     ).select("symbol", "updated", "f.price", "f.rank", F.col("f.fetched_at").alias("first_seen"), "times_seen")
 
 
+def price_bars(history: DataFrame) -> DataFrame:
+    """Hourly open, high, low and close per symbol from a price history, with the close of the symbol's bar before.
+
+    Prices that aren't finite numbers and times outside the years 1970 to 9999 are left out.
+    The bar before is carried over from block to block of hours, so a symbol's bars need not meet in one task.
+    """
+    price, seconds = F.col("price"), F.col("updated")
+    usable = history.where(price.isNotNull() & ~F.isnan("price") & (F.abs("price") != float("inf")) & seconds.between(0, 253402300799))
+    bars = usable.groupBy("symbol", F.floor(seconds / 3600).cast("long").alias("_hour")).agg(
+        F.min_by("price", "updated").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "updated").alias("close"),
+        F.count("*").alias("updates"),
+    )
+    named = prior_max_within(bars.withColumn("_bar", F.struct("_hour", "close")), ["symbol"], "_hour", "_bar", name="_before")
+    return named.select(
+        "symbol", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), "open", "high", "low", "close", "updates", F.col("_before.close").alias("prior_close")
+    )
+
+
 def late_responses(responses: DataFrame, bucket: str = "hour") -> DataFrame:
     """Responses that landed after a response fetched later had already landed.
 

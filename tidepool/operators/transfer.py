@@ -9,6 +9,8 @@ attempt history, duplicates, manifest store) starts from its result.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,16 +40,35 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
     Columns: the verified columns (stream, shard_id, attempt, snapshot_id,
     segments_expected, segments_received, bytes_received, checksum_expected,
     checksum_actual, status, accepted) plus header (text as received),
-    header_arrival, last_arrival, signal_time and - with ``with_payload`` - payload.
+    header_arrival, last_arrival, signal_time, the header's timestamp, sample_rate and format, and - with ``with_payload`` - payload.
     """
     if stream is not None:
         records = records.where(F.col("stream") == stream)
     if shard_id is not None:
         records = records.where(F.col("shard_id") == shard_id)
+    framed = frame_shards(records, chunk_rows, timeout_seconds)
+    return verify_frames(records, framed, with_payload)
+
+
+class Framed(NamedTuple):
+    """Records of some shards by rank, all header candidates, the headers that open frames, and each record's place."""
+
+    ranked: DataFrame
+    candidates: DataFrame
+    headers: DataFrame
+    located: DataFrame
+
+
+def frame_shards(records: DataFrame, chunk_rows: int = CHUNK_ROWS, timeout_seconds: float | None = None) -> Framed:
+    """Find the frames of all shards in ``records``."""
     ranked = stage(rank_in_shard(shard_keys(records), bucket_rows=chunk_rows))
     cands = stage(record_candidates(records))
-    headers, located = assign_frames(ranked, cands, chunk_rows, timeout_seconds)
+    return Framed(ranked, cands, *assign_frames(ranked, cands, chunk_rows, timeout_seconds))
+
 
+def verify_frames(records: DataFrame, framed: Framed, with_payload: bool = True) -> DataFrame:
+    """Put the frames' segments together and compare them with their headers (see ``consume_frames``)."""
+    ranked, _, headers, located = framed
     # One pass over the segment records: join them to their bytes on the record key,
     # drop redelivered copies on that same partitioning, then count, sum and
     # concatenate per frame in index order. Frames cut short keep no bytes, so a header
@@ -71,6 +92,7 @@ def consume_frames(records: DataFrame, stream: str | None = CAPTURE_STREAM, shar
         record_text("data").alias("header"),
         F.col("arrival_ts").alias("header_arrival"),
         epoch_to_timestamp(F.col("timestamp")).alias("signal_time"),
+        "timestamp", "sample_rate", "format",
     )
     frames = head.join(parts, on=[*SHARD, "attempt"], how="left").select(
         *[c for c in head.columns],

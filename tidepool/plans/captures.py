@@ -83,7 +83,7 @@ SNAPSHOT_PLAN_SQL = _CATALOG_SQL + """
   FROM p
 )
 SELECT capture_id, CAST(width AS INTEGER) AS width, aligned_size, snapshots,
-       length - (snapshots - 1) * aligned_size AS last_length,
+       CASE WHEN NOT empty THEN length - (snapshots - 1) * aligned_size END AS last_length,
        CASE WHEN NOT empty THEN make_timestamp(CAST(round(start_time * 1000000.0) AS BIGINT)) END AS first_time,
        CASE WHEN NOT empty THEN make_timestamp(CAST(round((start_time + CAST((snapshots - 1) * aligned_size AS DOUBLE)
             / CAST(width AS DOUBLE) / CAST(sample_rate AS DOUBLE)) * 1000000.0) AS BIGINT)) END AS last_time

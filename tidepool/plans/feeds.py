@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import feeds as ops
 from ..operators.text import space_word_count
 from ..operators.traffic import stream_texts
+from ..session import work_path
 from ..sources.tables import read_table
+from .runs import append_feed
 
 
 def _responses(spark, base) -> DataFrame:
@@ -44,6 +46,16 @@ def feed_entry_history(spark: SparkSession, base: str) -> DataFrame:
     return ops.price_history(_responses(spark, base))
 
 
+def feed_price_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly opening, highest, lowest and closing price per symbol."""
+    return ops.price_bars(ops.price_history(_responses(spark, base)))
+
+
+def record_folder_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append published feed records to a copy of the record stream's folder and read it back in shard order."""
+    return append_feed(spark, read_table(spark, base, "records"), _responses(spark, base), work_path(spark, "stream-folder"))
+
+
 def late_feed_responses(spark: SparkSession, base: str) -> DataFrame:
     """Responses that landed after a response fetched later had already landed."""
     return ops.late_responses(_responses(spark, base))

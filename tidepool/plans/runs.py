@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ..operators import feeds as feed_ops
 from ..operators import transfer as transfer_ops
 from ..operators.captures import DEFAULT_SEGMENT_SIZE, DEFAULT_SNAPSHOT_SIZE, frame_records, quarantined_captures
-from ..operators.framing import record_candidates
-from ..schemas import RECORD
+from ..operators.framing import rank_in_shard, record_candidates
+from ..operators.recovery import recover_snapshots
+from ..schemas import RECORD, RECORD_KEY
 from ..session import stage, work_path
 from ..sinks.files import write_snapshot_files
-from ..sinks.records import assign_shards_and_seq, read_existing, write_records
+from ..sinks.records import append_once, assign_shards_and_seq, read_existing, read_ledger, write_records
 from ..sources import records as src
 
 
@@ -89,26 +90,14 @@ def publish_captures(spark: SparkSession, captures: DataFrame, folder: str, stre
     return recs
 
 
-def _append_new(spark: SparkSession, sent: DataFrame, folder: str, stream: str, shards: int, order: list[str]) -> DataFrame:
-    """Append to a record folder what its stream does not hold yet, so a rerun sends nothing again."""
-    existing = read_existing(spark, folder, stream)
-    if existing is not None:
-        same = ["partition_key", "arrival_ts", "data"]
-        sent = sent.join(existing.select(*same), same, "left_anti")
-    recs = stage(assign_shards_and_seq(sent, stream, shards, order, existing))
-    write_records(recs, folder)
-    return recs
-
-
 def publish_feed_entries(spark: SparkSession, responses: DataFrame, folder: str, stream: str = "market-feed",
                          partition_key: str = "feed-poller", shards: int = 4,
                          quarantine: str | None = None) -> DataFrame:
     """Append one record per feed entry to a record folder, in fetch order."""
     entries = feed_ops.entry_records(responses, partition_key)
-    sent = entries.select("partition_key", F.col("fetched_at").alias("arrival_ts"), "data",
-                          F.col("response_id").cast("string").alias("shard_id"),
-                          F.col("entry_index").cast("long").alias("seq"))
-    recs = _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id", "seq"])
+    sent = entries.select("partition_key", F.col("fetched_at").alias("arrival_ts"), "data", "response_id", "entry_index")
+    source = ["response_id", "entry_index"]
+    recs = append_once(sent, folder, stream, shards, source, ["arrival_ts", *source])
     if quarantine:
         feed_ops.quarantined_responses(responses).write.mode("overwrite").parquet(quarantine)
     return recs
@@ -118,15 +107,40 @@ def publish_feed_documents(spark: SparkSession, responses: DataFrame, folder: st
                            partition_key: str = "docs-poller", shards: int = 4) -> DataFrame:
     """Append one record per whole feed response to a record folder, in fetch order."""
     sent = feed_ops.document_records(responses, partition_key).select(
-        "partition_key", F.col("fetched_at").alias("arrival_ts"), "data", F.col("response_id").cast("string").alias("shard_id"))
-    return _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id"])
+        "partition_key", F.col("fetched_at").alias("arrival_ts"), "data", "response_id")
+    return append_once(sent, folder, stream, shards, ["response_id"], ["arrival_ts", "response_id"])
 
 
 def copy_records(spark: SparkSession, records: DataFrame, folder: str, source_stream: str = "ops-text",
                  stream: str = "ops-text-copy", shards: int = 16) -> DataFrame:
     """Append the records of one stream to another, dealt over ``shards`` shards by partition key, in arrival order."""
     sent = records.where(F.col("stream") == source_stream).dropDuplicates(["stream", "shard_id", "seq"])
-    return _append_new(spark, sent, folder, stream, shards, ["arrival_ts", "shard_id", "seq"])
+    return append_once(sent, folder, stream, shards, ["shard_id", "seq"], ["arrival_ts", "shard_id", "seq"])
+
+
+def recover_and_store(spark: SparkSession, records: DataFrame, store: str) -> DataFrame:
+    """Find snapshots that damaged frames swallowed and store them by id beside the accepted ones in ``store``."""
+    found = stage(recover_snapshots(records))
+    write_snapshot_files(found, store)
+    return found.drop("safe")
+
+
+def append_feed(spark: SparkSession, records: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+    """Put ``records`` and what ``responses`` hold, as entries and as documents, into a new stream folder, and read it back.
+
+    Records come with their ``ordinal`` in their shard by seq and whether they were ``appended``.
+    A folder that already has records keeps them and takes only what is new in ``responses``.
+    """
+    if read_existing(spark, folder, "") is None:
+        write_records(records.dropDuplicates(RECORD_KEY), folder)
+    publish_feed_entries(spark, responses, folder)
+    publish_feed_documents(spark, responses, folder)
+    published = read_ledger(spark, folder, "market-feed").union(read_ledger(spark, folder, "market-docs"))
+    stored = spark.read.schema(RECORD).parquet(folder)
+    placed = rank_in_shard(stored.select(*RECORD_KEY)).join(published.select(*RECORD_KEY, F.lit(True).alias("appended")), RECORD_KEY, "left")
+    return stored.join(placed, RECORD_KEY).select(
+        "stream", "shard_id", F.col("rank").alias("ordinal"), "seq", "partition_key", "arrival_ts", "data", F.coalesce("appended", F.lit(False)).alias("appended")
+    )
 
 
 def upsert_latest_entries(spark: SparkSession, responses: DataFrame, current: str) -> DataFrame:
@@ -178,6 +192,7 @@ def merge_manifest_store(spark: SparkSession, records: DataFrame, store_table: s
     frames = transfer_ops.consume_frames(records, with_payload=False).withColumn("payload", F.lit(None).cast("binary"))
     merged = transfer_ops.merge_manifest_store(old, transfer_ops.accepted_snapshots(frames))
     merged = stage(merged)
-    changed = merged.join(old.select("snapshot_id", F.col("body").alias("_body")), "snapshot_id", "left").where(~F.col("body").eqNullSafe(F.col("_body")))
+    same = F.col("body").eqNullSafe(F.col("_body")) & F.col("path").eqNullSafe(F.col("_path"))
+    changed = merged.join(old.select("snapshot_id", F.col("body").alias("_body"), F.col("path").alias("_path")), "snapshot_id", "left").where(~same)
     changed.select("snapshot_id", "path", "body", F.current_timestamp().alias("stored_at")).write.mode("append").parquet(store_table)
     return merged

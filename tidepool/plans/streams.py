@@ -15,6 +15,7 @@ from ..schemas import RECORD
 from ..session import work_path
 from ..sinks.files import export_results, for_each_row
 from ..sources.tables import read_table
+from ..streaming import archive
 from ..streaming import feeds as feed_streams
 from ..streaming import text as text_streams
 from ..streaming import transfer as transfer_streams
@@ -76,6 +77,13 @@ def snapshot_transfer_stream(spark: SparkSession, base: str) -> DataFrame:
     return transfer_streams.stream_result(spark, out)
 
 
+def stream_hour_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive the record stream in folders by stream and hour of arrival, then list what each holds."""
+    target, ckpt = _paths(spark, "hour-archive")
+    drain(archive.archive_stream(spark, base, target, ckpt, None, glob="records.parquet"))
+    return archive.archive_contents(archive.read_archive(spark, target))
+
+
 def per_row_side_effect(spark: SparkSession, base: str) -> DataFrame:
     """Run an action on every word of the text files on the executors; report how many ran."""
     words = token_rows(read_table(spark, base, "note_lines"))

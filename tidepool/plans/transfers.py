@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import transfer as ops
+from ..operators.coverage import signal_coverage as sender_coverage
 from ..operators.framing import record_candidates
 from ..schemas import RECORD_KEY
+from ..session import work_path
 from ..sources.tables import read_table
+from .runs import recover_and_store
 
 
 def _records(spark, base) -> DataFrame:
@@ -30,6 +33,16 @@ def accepted_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return ops.accepted_snapshots(_frames(spark, base))
 
 
+def snapshot_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Intact snapshots whose header a damaged frame swallowed, stored by id like accepted ones."""
+    return recover_and_store(spark, _records(spark, base), work_path(spark, "recovered"))
+
+
+def signal_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Continuous recordings per sender and the gaps between them."""
+    return sender_coverage(_frames(spark, base, with_payload=False), _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
+
+
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Frames not accepted, and accepted ones with unsafe ids, with the reason."""
     return ops.snapshot_rejects(_frames(spark, base, with_payload=False))

@@ -35,7 +35,9 @@ def safe_file_name(snapshot_id: str, suffix: str) -> str:
 def _filesystem(folder: str):
     from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    if "://" not in folder:  # Spark writes local paths as file:/folder
+        return fs.LocalFileSystem(), folder.removeprefix("file:").rstrip("/")
+    filesystem, root = fs.FileSystem.from_uri(folder)
     return filesystem, root.rstrip("/")
 
 

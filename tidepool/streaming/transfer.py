@@ -84,7 +84,9 @@ def parse_header(data: bytes):
     if not isinstance(sid, str) or type(seg) is not int or not 0 < seg <= _I64_MAX:
         return None
     ck = payload.get("checksum")
-    return {"snapshot_id": sid, "segments": seg, "checksum": ck if isinstance(ck, str) else None,
+    # Half of an escaped surrogate pair is no character; the batch consumer has '?' in its place.
+    plain = lambda x: x.encode("utf-8", "replace").decode("utf-8")
+    return {"snapshot_id": plain(sid), "segments": seg, "checksum": plain(ck) if isinstance(ck, str) else None,
             "header": bytes(data).decode("utf-8")}
 
 
@@ -177,8 +179,9 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
                     payload_folder: str | None = None, glob: str | None = None, **source_options):
     """Run the capture-stream consumer continuously.
 
-    Frames closed in a micro-batch go to ``output/frames``; the provisional
-    open-frame rows to ``output/open``; both by batch id, rewritten on retry. With
+    Frames closed in a micro-batch go to ``output/frames``, those of them that failed or
+    can't be stored by id also to ``output/rejects`` with the reason, and the provisional
+    open-frame rows to ``output/open``; all by batch id, rewritten on retry. With
     ``payload_folder``, complete frames with safe ids are stored there as
     ``<id>.json`` and ``<id>.bin`` per micro-batch (overwriting by id). ``timeout``
     (e.g. '10 minutes') closes a frame that stays open that long in processing time.
@@ -201,6 +204,10 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
         batch = batch.select("*", F.lit(batch_id).cast("long").alias("batch_id"))
         batch.where(~F.col("provisional")).drop("provisional", "open").write.mode("overwrite").parquet(
             batch_folder(f"{output}/frames", batch_id))
+        reason = F.when(F.col("status") != "complete", F.col("status")).when(~is_safe_id("snapshot_id"), F.lit("unsafe_id"))
+        batch.where(~F.col("provisional")).withColumn("reason", reason).where("reason is not null").select(
+            "stream", "shard_id", "attempt", "snapshot_id", "reason", "header").write.mode("overwrite").parquet(
+            batch_folder(f"{output}/rejects", batch_id))
         batch.where(F.col("provisional")).select("stream", "shard_id", "open", "attempt", "snapshot_id",
                                                  "segments_expected", "segments_received", "bytes_received",
                                                  "checksum_expected", "header", "batch_id").write.mode(
