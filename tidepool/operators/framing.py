@@ -337,11 +337,13 @@ def record_candidates(records: DataFrame) -> DataFrame:
 def locate_records(ranked: DataFrame, headers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add to every record its frame's ``attempt`` and ``snapshot_id`` and its ``segment_index`` there.
 
-    The index is -1 for the header; all three are null outside frames. Frames never
+    ``whole`` says whether the frame has all its segments. The index is -1 for the header;
+    all four are null outside frames. Frames never
     overlap, so only the last header at or before a record can own it. It is looked up
     per chunk of ranks, with one row per chunk to bring in a header from before.
     """
-    frame = F.struct(F.col("rank").alias("open"), "end", "attempt", "snapshot_id").alias("_frame")
+    whole = (F.col("end") - F.col("rank") == F.col("segments")).alias("whole")
+    frame = F.struct(F.col("rank").alias("open"), "end", "attempt", "snapshot_id", whole).alias("_frame")
     marked = ranked.join(headers.select(*SHARD, "rank", frame), on=[*SHARD, "rank"], how="left").withColumn(
         "_chunk", floor_div(F.col("rank") - 1, F.lit(chunk_rows))
     )
@@ -354,7 +356,7 @@ def locate_records(ranked: DataFrame, headers: DataFrame, chunk_rows: int = CHUN
     owned = owned.withColumn("_frame", F.coalesce("_frame", "_carried"))
     owned = owned.withColumn("_frame", F.when(F.col("rank") <= F.col("_frame.end"), F.col("_frame")))
     return owned.select(
-        *ranked.columns, "_frame.attempt", "_frame.snapshot_id", (F.col("rank") - F.col("_frame.open") - 1).alias("segment_index")
+        *ranked.columns, "_frame.attempt", "_frame.snapshot_id", "_frame.whole", (F.col("rank") - F.col("_frame.open") - 1).alias("segment_index")
     )
 
 
@@ -365,10 +367,10 @@ def assign_frames(ranked: DataFrame, candidates: DataFrame, chunk_rows: int = CH
     ``ranked`` has one row per distinct record: (stream, shard_id, seq, rank,
     arrival_ts, ...) without the bytes; ``candidates`` comes from
     ``record_candidates``. Returns ``(headers, located)``: the accepted headers with
-    their manifest fields, ``rank`` and ``end``, and ``ranked`` with the place of
+    their manifest fields, ``rank``, ``end`` and ``arrival_ts``, and ``ranked`` with the place of
     every record (see ``locate_records``).
     """
-    ranks = ranked.select(*SHARD, "seq", "rank")
+    ranks = ranked.select(*SHARD, "seq", "rank", "arrival_ts")
     cands = frame_ends(candidates.join(ranks, on=[*SHARD, "seq"]), ranked, timeout_seconds, chunk_rows)
     accepted = walk_frames(cands, chunk_rows)
     headers = stage(cands.join(accepted, on=[*SHARD, "rank"], how="left_semi").withColumnRenamed("seq", "attempt"))

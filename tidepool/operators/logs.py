@@ -41,6 +41,30 @@ def pick_fields(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def route_health(lines: DataFrame) -> DataFrame:
+    """Requests, server errors, bytes sent and the 95th percentile of latency per route and UTC hour.
+
+    A route is the request path without its query. Lines that are too short or whose date
+    and time aren't valid are left out. Sizes and latencies that aren't plain numbers don't
+    count; ``p95_ms`` is the smallest latency that at least 95 percent don't exceed.
+    """
+    field = lambda i: F.get("_fields", i)
+    matches = lambda i, pattern: field(i).rlike(rf"^{pattern}\z")
+    day = F.when(matches(0, r"\d{4}-\d{2}-\d{2}"), field(0).try_cast("date"))
+    timed = matches(1, r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}")
+    hour = F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + F.substring(field(1), 1, 2).try_cast("long") * 3600)
+    usable = with_fields(lines).where((F.col("_n") >= MIN_FIELDS) & timed & day.isNotNull())
+    measured = usable.select(
+        hour.alias("hour"), F.substring_index(field(PATH_FIELD), "?", 1).alias("route"), matches(STATUS_FIELD, r"5\d\d").alias("_failed"),
+        F.when(matches(9, r"\d{1,15}"), field(9).try_cast("long")).alias("_bytes"),
+        F.when(matches(10, r"\d{1,15}(\.\d{1,15})?"), field(10).try_cast("double")).alias("_ms"),
+    )
+    return measured.groupBy("hour", "route").agg(
+        F.count("*").alias("requests"), F.count_if("_failed").alias("server_errors"), F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _ms)").alias("p95_ms"),
+    )
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines too short to carry a status, with their field count (an empty line has 1)."""
     f = with_fields(lines)

@@ -68,22 +68,21 @@ def frame_shards(records: DataFrame, chunk_rows: int = CHUNK_ROWS, timeout_secon
 
 def verify_frames(records: DataFrame, framed: Framed, with_payload: bool = True) -> DataFrame:
     """Put the frames' segments together and compare them with their headers (see ``consume_frames``)."""
-    ranked, _, headers, located = framed
+    headers, located = framed.headers, framed.located
     # One pass over the segment records: join them to their bytes on the record key,
     # drop redelivered copies on that same partitioning, then count, sum and
     # concatenate per frame in index order. Frames cut short keep no bytes, so a header
     # that claims far more segments than follow costs no memory.
-    whole = headers.where(F.col("end") - F.col("rank") == F.col("segments")).select(*SHARD, "attempt", F.lit(True).alias("_whole"))
-    members = located.where("segment_index >= 0").join(whole, on=[*SHARD, "attempt"], how="left")
+    members = located.where("segment_index >= 0")
     data = records.select(*RECORD_KEY, "data")
     joined = members.drop("snapshot_id").join(data, on=RECORD_KEY).dropDuplicates(RECORD_KEY)
     parts = joined.groupBy(*SHARD, "attempt").agg(
         F.count(F.lit(1)).alias("segments_received"),
         F.sum("bytes").alias("bytes_received"),
         F.max("arrival_ts").alias("last_segment_arrival"),
-        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index) FILTER (WHERE _whole)").alias("payload"),
+        F.expr("listagg(data) WITHIN GROUP (ORDER BY segment_index) FILTER (WHERE whole)").alias("payload"),
     )
-    head = headers.join(ranked.select(*SHARD, "rank", "arrival_ts"), on=[*SHARD, "rank"]).select(
+    head = headers.select(
         *SHARD,
         "attempt",
         "snapshot_id",

@@ -22,6 +22,11 @@ def log_field_pick(spark: SparkSession, base: str) -> DataFrame:
     return ops.pick_fields(_lines(spark, base))
 
 
+def log_route_health(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, server errors, bytes and slow responses per route and hour."""
+    return ops.route_health(_lines(spark, base))
+
+
 def sorted_log_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (status, path) pairs in sorted order with their position."""
     return ops.sorted_pairs(_lines(spark, base))
@@ -66,3 +71,17 @@ SELECT status, list({'status': status, 'path': path} ORDER BY path) AS pairs, co
 FROM (SELECT DISTINCT fs[12] AS status, fs[8] AS path FROM f WHERE len(fs) >= 12)
 GROUP BY status
 """
+
+
+LOG_ROUTE_HEALTH_SQL = r"""
+WITH f AS (SELECT string_split(value, ' ') AS f FROM log_lines),
+t AS (
+  SELECT f, TRY_CAST(f[1] AS DATE) AS day, CAST(left(f[2], 2) AS BIGINT) AS h FROM f
+  WHERE len(f) >= 12 AND regexp_full_match(f[1], '\d{4}-\d{2}-\d{2}') AND regexp_full_match(f[2], '([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}')
+)
+SELECT day + to_hours(h) AS hour, string_split(f[8], '?')[1] AS route, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_full_match(f[12], '5\d\d')) AS server_errors,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(f[10], '\d{1,15}') THEN CAST(f[10] AS BIGINT) END), 0) AS BIGINT) AS bytes,
+       quantile_disc(CASE WHEN regexp_full_match(f[11], '\d{1,15}(\.\d{1,15})?') THEN CAST(f[11] AS DOUBLE) END, 0.95) AS p95_ms
+FROM t WHERE day IS NOT NULL GROUP BY ALL
+"""

@@ -36,10 +36,13 @@ def single_shard_records(spark: SparkSession, base: str, stream: str = "rf-snaps
 
 def resume_after_positions(spark: SparkSession, base: str, app_name: str = "snapshot-consumer") -> DataFrame:
     """Records an application still has to process after its saved positions."""
-    recs = _records(spark, base).dropDuplicates(RECORD_KEY)
-    positions = read_table(spark, base, "shard_positions")
-    return src.after_positions(recs, positions, app_name).select(*[f for f in
-        ["stream", "shard_id", "seq", "partition_key", "arrival_ts", "data"]])
+    left = src.resume(_records(spark, base), read_table(spark, base, "shard_positions"), app_name)
+    return left.dropDuplicates(RECORD_KEY).select("stream", "shard_id", "seq", "partition_key", "arrival_ts", "data")
+
+
+def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How far each consuming application is behind on every shard of its streams."""
+    return src.consumer_lag(_records(spark, base), read_table(spark, base, "shard_positions"))
 
 
 def record_text_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -141,6 +144,19 @@ FROM (SELECT ws, unnest(string_split(txt, ' ')) AS w FROM t WHERE txt IS NOT NUL
 GROUP BY ALL
 """
 
+CONSUMER_LAG_SQL = """
+WITH d AS (SELECT DISTINCT stream, shard_id, seq, arrival_ts, octet_length(data) AS n FROM records),
+p AS (SELECT app_name, stream, shard_id, max(seq) AS saved_seq FROM shard_positions GROUP BY ALL),
+s AS (SELECT DISTINCT app_name, p.stream, d.shard_id FROM p JOIN d USING (stream) UNION SELECT app_name, stream, shard_id FROM p),
+l AS (SELECT stream, shard_id, max(arrival_ts) AS latest FROM d GROUP BY ALL),
+w AS (SELECT s.*, p.saved_seq, l.latest FROM s LEFT JOIN p USING (app_name, stream, shard_id) LEFT JOIN l USING (stream, shard_id))
+SELECT w.app_name, w.stream, w.shard_id, w.saved_seq, count(d.seq) AS waiting, CAST(coalesce(sum(d.n), 0) AS BIGINT) AS waiting_bytes,
+       min(d.arrival_ts) AS oldest_waiting,
+       epoch_us(max(w.latest)) - epoch_us(min(d.arrival_ts)) AS lag_us
+FROM w LEFT JOIN d ON d.stream = w.stream AND d.shard_id = w.shard_id AND (w.saved_seq IS NULL OR d.seq > w.saved_seq)
+GROUP BY w.app_name, w.stream, w.shard_id, w.saved_seq
+"""
+
 HOURLY_TOP_WORDS_SQL = r"""
 WITH d AS (SELECT DISTINCT stream, shard_id, seq, arrival_ts, data FROM records WHERE stream = 'ops-text'),
 t AS (SELECT date_trunc('hour', timezone('UTC', arrival_ts)) AS hour, try(decode(data)) AS txt FROM d),

@@ -172,9 +172,8 @@ def resume_and_save_positions(spark: SparkSession, records: DataFrame, positions
                               app_name: str = "snapshot-consumer") -> DataFrame:
     """Records still to process after the saved positions; the new positions are saved."""
     positions = _read_or_none(spark, positions_path)
-    todo = records.dropDuplicates(["stream", "shard_id", "seq"])
-    if positions is not None:
-        todo = src.after_positions(todo, positions, app_name)
+    left = records if positions is None else src.resume(records, positions, app_name)
+    todo = left.dropDuplicates(RECORD_KEY)
     todo = stage(todo.select(*[f.name for f in RECORD.fields]))
     src.new_positions(todo, app_name).write.mode("append").parquet(positions_path)
     return todo

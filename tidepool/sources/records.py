@@ -99,6 +99,47 @@ def after_positions(records: DataFrame, positions: DataFrame, app_name: str) ->
     return joined.where(F.col("saved_seq").isNull() | (F.col("seq") > F.col("saved_seq"))).drop("saved_seq")
 
 
+#: Most saved positions that are written into a filter; with more of them, records are joined with the positions.
+FILTER_POSITIONS = 500
+
+
+def resume(records: DataFrame, positions: DataFrame, app_name: str) -> DataFrame:
+    """``records`` that an application still has to process, as ``after_positions`` has them.
+
+    Its positions become part of the scan's filter, so files and row groups with nothing
+    but processed records aren't read.
+    """
+    saved = positions.where(F.col("app_name") == app_name).groupBy(*SHARD).agg(F.max("seq").alias("seq")).limit(FILTER_POSITIONS + 1).collect()
+    if len(saved) > FILTER_POSITIONS:
+        return after_positions(records, positions, app_name)
+    for row in saved:
+        done = (F.col("stream") == row["stream"]) & (F.col("shard_id") == row["shard_id"]) & (F.col("seq") <= row["seq"])
+        records = records.where(~done)
+    return records
+
+
+def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far every application is behind on each shard of the streams that it has positions for.
+
+    A shard without a position counts as unread, one without records as done. ``lag_us`` is
+    the time between the oldest waiting arrival and the latest one of the shard.
+    """
+    narrow = distinct_records(records.withColumn("bytes", F.octet_length("data").cast("long")), "arrival_ts", "bytes")
+    saved = positions.groupBy("app_name", *SHARD).agg(F.max("seq").alias("saved_seq"))
+    latest = narrow.groupBy(*SHARD).agg(F.max("arrival_ts").alias("_latest"))
+    place = ["app_name", *SHARD]
+    read = saved.select("app_name", "stream").distinct().join(latest.select(*SHARD), "stream").select(place).union(saved.select(place)).distinct()
+    places = read.join(saved, place, "left")
+    left = narrow.join(places, SHARD).where(F.col("saved_seq").isNull() | (F.col("seq") > F.col("saved_seq")))
+    waiting = left.groupBy(place).agg(
+        F.count("*").alias("waiting"), F.sum("bytes").alias("waiting_bytes"), F.min("arrival_ts").alias("oldest_waiting")
+    )
+    return places.join(waiting, place, "left").join(latest, SHARD, "left").select(
+        "app_name", *SHARD, "saved_seq", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("waiting", "waiting_bytes")), "oldest_waiting",
+        (F.unix_micros("_latest") - F.unix_micros("oldest_waiting")).alias("lag_us"),
+    )
+
+
 def new_positions(processed: DataFrame, app_name: str) -> DataFrame:
     """Per-shard positions to save after a run: the largest processed seq."""
     return (
