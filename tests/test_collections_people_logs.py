@@ -7,8 +7,8 @@ from tidepool.operators.collections import (
 )
 from tidepool.operators.text import first_n, first_or_fail, token_rows, top_values
 
-ODDS = [1, 3, 5, 7, 9]
-FIBS = [0, 1, 2, 3, 5, 8]
+LEFT = [-4, -4, 12, 60, None]
+RIGHT = [12, 12, -7, 400]
 
 
 def nums(spark, values):
@@ -20,18 +20,18 @@ def values(df):
 
 
 def test_set_operations(spark):
-    a, b = nums(spark, ODDS), nums(spark, FIBS)
-    assert values(append(a, b)) == [0, 1, 1, 2, 3, 3, 5, 5, 7, 8, 9]
-    assert values(intersection(a, b)) == [1, 3, 5]
-    assert values(subtract_keep_repeats(a, b, ["value"])) == [7, 9]
-    dup = nums(spark, [1, 1, 3, 3, 7, 7, None])
-    assert values(subtract_keep_repeats(dup, nums(spark, [1, None]), ["value"])) == [3, 3, 7, 7]
-    assert values(intersection(nums(spark, [None, 1]), nums(spark, [None]))) == [None]
+    a, b = nums(spark, LEFT), nums(spark, RIGHT)
+    assert values(append(a, b)) == [None, -7, -4, -4, 12, 12, 12, 60, 400]
+    assert values(intersection(a, b)) == [12]
+    assert values(subtract_keep_repeats(a, b, ["value"])) == [None, -4, -4, 60]
+    assert values(subtract_keep_repeats(b, a, ["value"])) == [-7, 400]
+    assert values(subtract_keep_repeats(a, nums(spark, [None, 60]), ["value"])) == [-4, -4, 12]
+    assert values(intersection(a, nums(spark, [None]))) == [None]
 
 
 def test_reduce_and_fold(spark):
-    df = nums(spark, list(range(1, 10))).select(F.col("value").cast("double").alias("v"))
-    assert reduce_sum(df, "v").first().total == 45.0
+    df = nums(spark, [-250, 75, 75, None, 4]).select(F.col("value").cast("double").alias("v"))
+    assert reduce_sum(df, "v").first().total == -96.0
     empty = df.where("v > 100")
     with pytest.raises(Exception):
         reduce_sum(empty, "v").collect()
@@ -40,17 +40,17 @@ def test_reduce_and_fold(spark):
 
 
 def test_fahrenheit(spark):
-    df = spark.createDataFrame([(c,) for c in [38.4, 19.2, 12.8, 9.6, -40.0, None]], "c double")
+    df = spark.createDataFrame([(c,) for c in [-273.15, -40.0, 0.0, 37.0, 999.9, None]], "c double")
     got = [r.f for r in df.select(celsius_to_fahrenheit("c").alias("f")).collect()]
-    assert got == [101.12, 66.56, 55.040000000000006, 49.28, -40.0, None]
+    assert got == [pytest.approx(f) for f in (-459.67, -40.0, 32.0, 98.6, 1831.82)] + [None]
 
 
 def test_sample_n(spark):
-    df = nums(spark, list(range(1, 11))).repartition(3)
-    s = values(sample_n(df, 3, seed=5))
-    assert len(s) == 3 and len(set(s)) == 3
-    assert len(values(sample_n(df, 30, seed=5))) == 10
-    assert values(sample_n(df.repartition(5), 3, seed=5)) == s
+    df = nums(spark, [7 * i - 90 for i in range(25)]).repartition(3)
+    s = values(sample_n(df, 6, seed=5))
+    assert len(s) == 6 and len(set(s)) == 6
+    assert len(values(sample_n(df, 30, seed=5))) == 25
+    assert values(sample_n(df.repartition(5), 6, seed=5)) == s
 
 
 # People made up for these tests.

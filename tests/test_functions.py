@@ -57,17 +57,16 @@ def test_spaced_json(spark):
     assert json.loads(spaced) == json.loads(compact)
 
 
-def test_snapshot_math_matches_saved_headers(spark):
-    # Two saved headers 104857600 bytes apart in a cs16 capture at 2 MS/s are 26.2144 s apart.
-    df = spark.createDataFrame([("cs16", 1521046652.305336)], "f string, t double")
+def test_snapshot_math(spark):
+    # At 50 samples a second and 4 bytes a sample, 1,000 bytes take 5 seconds.
+    df = spark.createDataFrame([("cf32", 900.5)], "f string, t double")
     r = df.select(
         sample_width("f").alias("w"),
-        aligned_size(F.lit(104857600), sample_width("f")).alias("a"),
-        ceil_div(F.lit(104857600), F.lit(1048576)).alias("n"),
-        snapshot_time("t", F.lit(104857600), sample_width("f"), F.lit(2000000)).alias("t2"),
+        aligned_size(F.lit(1003), sample_width("f")).alias("a"),
+        ceil_div(F.lit(1000), F.lit(300)).alias("n"),
+        snapshot_time("t", F.lit(1000), sample_width("f"), F.lit(50)).alias("t2"),
     ).first()
-    assert (r.w, r.a, r.n) == (2, 104857600, 100)
-    assert abs(r.t2 - 1521046678.519736) < 1e-6
+    assert (r.w, r.a, r.n, r.t2) == (4, 1000, 4, 905.5)
 
 
 def test_widths_and_sizes(spark):

@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the micro-batch cuts, across a restart."""
+"""Streams give the batch result however their input is cut into files, also when they are stopped and started again."""
 
 import os
 import tempfile
@@ -30,23 +30,23 @@ def _cut(df, folder, name, pieces, order):
     return paths
 
 
-def _land(paths, inbox, upto):
-    """Move the first ``upto`` cut files into the watched folder."""
+def _land(paths, source, upto):
+    """Move the first ``upto`` cut files into the folder that the stream reads."""
     for p in paths[:upto]:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
-                target = os.path.join(inbox, f"{os.path.basename(p)}.parquet")
+                target = os.path.join(source, f"{os.path.basename(p)}.parquet")
                 if not os.path.exists(target):
                     os.link(os.path.join(p, f), target)
 
 
-def test_transfer_stream_equals_batch_across_restart(spark, small_dir):
+def test_transfer_stream_equals_batch_after_a_stop(spark, small_dir):
     recs = read_table(spark, small_dir, "records").where(F.col("stream") == "rf-snapshots")
     want = normal_rows(verified(consume_frames(recs)).collect())
     work = tempfile.mkdtemp(prefix="stream-test-")
-    inbox = os.path.join(work, "inbox")
-    os.makedirs(inbox)
-    # Cut at seq quartiles so frames straddle files, and land the files in seq order.
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    # Cut at seq quartiles so that frames go on in the next file, which comes later.
     bounds = recs.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
     piece = sum((F.col("seq") > b).cast("int") for b in bounds)
     paths = []
@@ -55,12 +55,12 @@ def test_transfer_stream_equals_batch_across_restart(spark, small_dir):
         recs.where(piece == i).coalesce(1).write.parquet(path)
         paths.append(path)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    _land(paths, inbox, 2)
-    drain(transfer_stream(spark, inbox, out, ckpt, trigger=None, maxFilesPerTrigger=1))
+    _land(paths, source, 2)
+    drain(transfer_stream(spark, source, out, ckpt, trigger=None, maxFilesPerTrigger=1))
     opened = spark.read.parquet(os.path.join(out, "open")).where("open").count()
     assert opened > 0
-    _land(paths, inbox, 4)
-    drain(transfer_stream(spark, inbox, out, ckpt, trigger=None, maxFilesPerTrigger=1))
+    _land(paths, source, 4)
+    drain(transfer_stream(spark, source, out, ckpt, trigger=None, maxFilesPerTrigger=1))
     got = normal_rows(stream_result(spark, out).collect())
     assert got == want
 
@@ -74,24 +74,24 @@ def test_transfer_stream_single_batch(spark, small_dir):
     assert normal_rows(stream_result(spark, out).collect()) == want
 
 
-def test_feed_stream_equals_batch_across_restart(spark, small_dir):
+def test_feed_stream_equals_batch_after_a_stop(spark, small_dir):
     responses = read_table(spark, small_dir, "feed_responses")
     want = normal_rows(entry_records(responses).select("response_id", "entry_index", "partition_key", "symbol", "data").collect())
     work = tempfile.mkdtemp(prefix="feed-test-")
-    inbox = os.path.join(work, "inbox")
-    os.makedirs(inbox)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
     paths = _cut(responses, work, "f", 3, ["response_id"])
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    _land(paths, inbox, 1)
-    drain(feed_entry_stream(spark, inbox, out, ckpt, trigger=None))
-    _land(paths, inbox, 3)
-    drain(feed_entry_stream(spark, inbox, out, ckpt, trigger=None))
+    _land(paths, source, 1)
+    drain(feed_entry_stream(spark, source, out, ckpt, trigger=None))
+    _land(paths, source, 3)
+    drain(feed_entry_stream(spark, source, out, ckpt, trigger=None))
     assert normal_rows(published_entries(spark, out).collect()) == want
 
 
 @pytest.mark.parametrize("cut", ["shard_id", "arrival_ts"])
 def test_interval_stream_equals_batch(spark, small_dir, cut):
-    """One file per shard or per stretch of time, one file per micro-batch, with a restart in between."""
+    """One file per shard or per range of time, one file per micro-batch, with a stop in between."""
     want = normal_rows(interval_word_count(spark, small_dir).collect())
     work = tempfile.mkdtemp(prefix="interval-test-")
     records = spark.read.parquet(f"{small_dir}/records.parquet").where("stream = 'ops-text'")

@@ -119,6 +119,7 @@ def append_once(sent: DataFrame, folder: str, stream: str, shards: int, source:
     missing = read_ledger(spark, folder, stream)
     if existing is not None:
         missing = missing.join(existing.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    added = stage(keyed.join(missing, "source").select(*[f.name for f in RECORD.fields]))
+    content = keyed.select("source", "partition_key", "arrival_ts", "data")
+    added = stage(content.join(missing, "source").select(*[f.name for f in RECORD.fields]))
     write_records(added, folder)
     return added
