@@ -51,6 +51,19 @@ def test_swallowed_snapshots_come_back(spark, monkeypatch, block):
     assert found["inner"].header == inner.decode() and found["inner"].attempt == 35
 
 
+def test_damaged_snapshots_are_repaired(spark):
+    parts = {name: [f"{name}{i}".encode() for i in range(4)] for name in ("foreign", "swapped", "last", "good", "torn")}
+    head = {name: header(name, own) for name, own in parts.items()}
+    f, w, t, g = (parts[x] for x in ("foreign", "swapped", "torn", "good"))
+    shard_1 = [head["foreign"], f[0], b"?", *f[1:], head["swapped"], w[0], w[2], w[1], w[3], head["good"], g[1], g[0], *g[2:], head["torn"], *t[:3], b"!"]
+    shard_2 = [head["good"], *g, head["last"], *parts["last"][:2], parts["last"][3], parts["last"][2]]
+    records = record_table(spark, {("rf-snapshots", "1"): shard_1, ("rf-snapshots", "2"): shard_2})
+    found = {r.snapshot_id: (r.fault, r.position, bytes(r.payload)) for r in recovery.repair_snapshots(records).collect()}
+    assert found == {
+        "foreign": ("foreign_record", 1, b"".join(f)), "swapped": ("swapped_segments", 1, b"".join(w)), "last": ("swapped_segments", 2, b"".join(parts["last"]))
+    }
+
+
 def sweep(intervals, tolerance=1):
     out = []
     for start, end, size in sorted(intervals):

@@ -13,7 +13,7 @@ from ..operators import feeds as feed_ops
 from ..operators import transfer as transfer_ops
 from ..operators.captures import DEFAULT_SEGMENT_SIZE, DEFAULT_SNAPSHOT_SIZE, frame_records, quarantined_captures
 from ..operators.framing import rank_in_shard, record_candidates
-from ..operators.recovery import recover_snapshots
+from ..operators.recovery import recover_snapshots, repair_snapshots
 from ..schemas import RECORD, RECORD_KEY
 from ..session import stage, work_path
 from ..sinks.files import write_snapshot_files
@@ -125,6 +125,13 @@ def recover_and_store(spark: SparkSession, records: DataFrame, store: str) -> Da
     return found.drop("safe")
 
 
+def repair_and_store(spark: SparkSession, records: DataFrame, store: str) -> DataFrame:
+    """Repair snapshots with a foreign record or two swapped segments and store them by id beside the accepted ones."""
+    found = stage(repair_snapshots(records))
+    write_snapshot_files(found, store)
+    return found.drop("safe")
+
+
 def append_feed(spark: SparkSession, records: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
     """Put ``records`` and what ``responses`` hold, as entries and as documents, into a new stream folder, and read it back.
 

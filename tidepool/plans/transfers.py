@@ -11,7 +11,7 @@ from ..operators.framing import record_candidates
 from ..schemas import RECORD_KEY
 from ..session import work_path
 from ..sources.tables import read_table
-from .runs import recover_and_store
+from .runs import recover_and_store, repair_and_store
 
 
 def _records(spark, base) -> DataFrame:
@@ -38,6 +38,11 @@ def snapshot_recovery(spark: SparkSession, base: str) -> DataFrame:
     return recover_and_store(spark, _records(spark, base), work_path(spark, "recovered"))
 
 
+def snapshot_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Damaged snapshots put right by leaving out a foreign record or swapping two segments back, stored by id."""
+    return repair_and_store(spark, _records(spark, base), work_path(spark, "repaired"))
+
+
 def signal_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Continuous recordings per sender and the gaps between them."""
     return sender_coverage(_frames(spark, base, with_payload=False), _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
