@@ -1,7 +1,11 @@
 """Streams give the batch result however their input is cut into files, also when they are stopped and started again."""
 
+import hashlib
+import json
 import os
 import tempfile
+import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +78,48 @@ def test_transfer_stream_single_batch(spark, small_dir):
     assert normal_rows(stream_result(spark, out).collect()) == want
 
 
+def _send(spark, folder, *records):
+    """Land records (shard, seq, data) as one more file."""
+    when = datetime(2026, 3, 2)
+    rows = [("rf-snapshots", shard, seq, "node", when, bytearray(data)) for shard, seq, data in records]
+    spark.createDataFrame(rows, RECORD).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _header(name, segments):
+    """A made-up header for ``segments``."""
+    payload = {"id": name, "segments": len(segments), "checksum": hashlib.sha256(b"".join(segments)).hexdigest()}
+    return json.dumps({"payload": payload}).encode()
+
+
+def test_open_frame_adds_one_piece_per_batch_to_the_state(spark, tmp_path):
+    segments = [b"a" * 40, b"b" * 30, b"", b"c" * 20, b"d"]
+    source, out, ckpt = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    batches = [[("s", 10, _header("long", segments)), ("s", 12, segments[0])], [("s", 17, segments[2]), ("s", 13, segments[1])],
+               [("s", 13, segments[1]), ("s", 20, segments[3])]]
+    for batch in batches:
+        _send(spark, source, *batch)
+        drain(transfer_stream(spark, source, out, ckpt, trigger=None))
+    pieces = lambda: spark.read.format("statestore").option("path", ckpt).option("stateVarName", "pieces").load()
+    assert sorted(len(r[0]) for r in pieces().select("list_element.piece").collect()) == [20, 30, 40]
+    _send(spark, source, ("s", 21, segments[4]))
+    drain(transfer_stream(spark, source, out, ckpt, trigger=None))
+    assert pieces().count() == 0
+    frame, = stream_result(spark, out, with_payload=True).collect()
+    assert (frame["status"], frame["bytes_received"], bytes(frame["payload"])) == ("complete", 91, b"".join(segments))
+
+
+def test_frame_without_records_for_long_is_closed(spark, tmp_path):
+    segments = [b"x", b"y"]
+    source, out, ckpt = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    for batch in [[("s", 1, _header("stuck", segments)), ("s", 2, b"x")], [("t", 1, b"no header")], [("s", 3, b"y")]]:
+        _send(spark, source, *batch)
+        drain(transfer_stream(spark, source, out, ckpt, trigger=None, timeout="1 second"))
+        time.sleep(1.1)
+    frame, = spark.read.parquet(f"{out}/frames").collect()
+    assert (frame["snapshot_id"], frame["status"], frame["segments_received"]) == ("stuck", "incomplete", 1)
+    assert stream_result(spark, out).count() == 1
+
+
 def test_feed_stream_equals_batch_after_a_stop(spark, small_dir):
     responses = read_table(spark, small_dir, "feed_responses")
     want = normal_rows(entry_records(responses).select("response_id", "entry_index", "partition_key", "symbol", "data").collect())

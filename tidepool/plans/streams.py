@@ -2,7 +2,8 @@
 
 Each job reads the table as a file stream (later files landing in the folder
 would feed later micro-batches), writes through an idempotent ``foreachBatch``
-sink under the shared work folder and returns what the sink holds.
+sink under the shared work folder and returns what the sink holds. State lasts for
+one run only, so it has one partition per core.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ def _paths(spark, name):
     return work_path(spark, name, "out"), work_path(spark, name, "checkpoint")
 
 
+def _cores(spark):
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_word_count_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """Words of the text stream counted within each micro-batch (batch_id, word, count)."""
     out, ckpt = _paths(spark, "batch-word-count")
@@ -58,7 +63,8 @@ def bounded_intake_read(spark: SparkSession, base: str, max_bytes: int | None =
 def interval_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Interval word counts maintained by a stream, read back as the current table."""
     out, ckpt = _paths(spark, "interval-word-count")
-    drain(text_streams.interval_word_count_stream(spark, base, out, ckpt, trigger=None, glob="records.parquet"))
+    drain(text_streams.interval_word_count_stream(spark, base, out, ckpt, trigger=None, glob="records.parquet",
+                                                  state_partitions=_cores(spark)))
     return text_streams.current_interval_counts(spark, out)
 
 
@@ -66,14 +72,15 @@ def feed_entry_stream_publish(spark: SparkSession, base: str) -> DataFrame:
     """Per-entry feed records published by a stream over the landed responses."""
     out, ckpt = _paths(spark, "feed-entry-stream")
     drain(feed_streams.feed_entry_stream(spark, base, out, ckpt, trigger=None, glob="feed_responses.parquet",
-                                         quarantine=work_path(spark, "feed-quarantine")))
+                                         quarantine=work_path(spark, "feed-quarantine"), state_partitions=_cores(spark)))
     return feed_streams.published_entries(spark, out)
 
 
 def snapshot_transfer_stream(spark: SparkSession, base: str) -> DataFrame:
     """The capture-stream consumer run as a stateful stream, read back as frames."""
     out, ckpt = _paths(spark, "transfer-stream")
-    drain(transfer_streams.transfer_stream(spark, base, out, ckpt, trigger=None, glob="records.parquet"))
+    drain(transfer_streams.transfer_stream(spark, base, out, ckpt, trigger=None, glob="records.parquet",
+                                           state_partitions=_cores(spark)))
     return transfer_streams.stream_result(spark, out)
 
 

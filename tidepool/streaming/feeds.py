@@ -8,44 +8,31 @@ from pyspark.sql import functions as F
 from ..operators.feeds import entry_records, quarantined_responses
 from ..schemas import FEED_RESPONSE
 from ..sinks.records import assign_shards_and_seq, read_existing
-from .runner import batch_folder, run_stream, table_glob
-
-
-def _published_ids(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    """Response ids published by earlier micro-batches (this batch's own output excluded)."""
-    try:
-        done = spark.read.parquet(output).select("response_id", "batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return done.where(F.col("batch_id") != batch_id).select("response_id").distinct()
+from .runner import batch_folder, computed_once, run_stream, table_glob
 
 
 def feed_entry_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       partition_key: str = "feed-poller", trigger: str | None = "1 second",
                       glob: str | None = None, quarantine: str | None = None,
-                      record_folder: str | None = None, target_stream: str = "market-feed", shards: int = 4):
+                      record_folder: str | None = None, target_stream: str = "market-feed", shards: int = 4,
+                      state_partitions: int | None = None):
     """Turn newly landed responses into per-entry records, once per response id.
 
-    A micro-batch drops responses already published by earlier batches (an anti
-    join on the response ids of ``output``), writes its entries to its own batch
-    folder - rewritten if the batch is retried - sends non-object responses to
-    ``quarantine`` and, with ``record_folder``, appends the records to the target
-    stream with seqs continuing each shard.
+    Response ids seen so far are the query's state, on disk, so a micro-batch looks up only
+    its own. It writes its entries to its own batch folder - rewritten if the batch is
+    retried - sends non-object responses to ``quarantine`` and, with ``record_folder``,
+    appends the records to the target stream with seqs continuing each shard.
     """
     responses = spark.readStream.schema(FEED_RESPONSE).parquet(table_glob(source, glob) if glob else source)
+    responses = responses.dropDuplicates(["response_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["response_id"])
-        done = _published_ids(spark, output, batch_id)
-        fresh = batch if done is None else batch.join(done, on="response_id", how="left_anti")
-        entries = entry_records(fresh, partition_key)
+        entries = entry_records(batch, partition_key)
         entries.select("response_id", "entry_index", "partition_key", "symbol", "data", "fetched_at",
                        F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
             batch_folder(output, batch_id))
         if quarantine:
-            quarantined_responses(fresh).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+            quarantined_responses(batch).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
         if record_folder:
             sent = entries.select(
                 "partition_key", F.col("fetched_at").alias("arrival_ts"), "data",
@@ -56,7 +43,7 @@ def feed_entry_stream(spark: SparkSession, source: str, output: str, checkpoint:
             recs.write.mode("overwrite").partitionBy("stream", "shard_id").parquet(
                 batch_folder(record_folder, batch_id))
 
-    return run_stream(responses, sink, checkpoint, trigger)
+    return run_stream(responses, computed_once(sink), checkpoint, trigger, state_partitions=state_partitions)
 
 
 def published_entries(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +12,26 @@ from ..schemas import RECORD
 from ..session import work_path
 
 
+#: State on local disk, looked up by key; a micro-batch's checkpoint holds only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside the block, which keep a copy of them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def trigger_options(interval: str | None) -> dict:
     """``interval`` like '1 second' runs micro-batches on that schedule; None drains
     what is available and stops (the replay and test mode)."""
@@ -16,13 +39,36 @@ def trigger_options(interval: str | None) -> dict:
 
 
 def run_stream(df: DataFrame, sink, checkpoint: str, interval: str | None = "1 second",
-               output_mode: str = "append", query_name: str | None = None) -> StreamingQuery:
-    """Start ``df`` with ``sink`` - a ``foreachBatch`` function - and return the query."""
+               output_mode: str = "append", query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``df`` with ``sink`` - a ``foreachBatch`` function - and return the query.
+
+    ``state_partitions`` is how many parts the query's state has, from its first start on;
+    by default as many as a shuffle has. Each part costs some time in every micro-batch.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger_options(interval))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.foreachBatch(sink).start()
+    settings = dict(_STATE_ON_DISK)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if interval is None:  # a query with timers would go on with empty batches and never be drained
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    with _settings(df.sparkSession, settings):
+        return writer.foreachBatch(sink).start()
+
+
+def computed_once(sink):
+    """``sink`` for use with ``run_stream`` when it reads its batch several times, which would repeat the work on state."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

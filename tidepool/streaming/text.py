@@ -61,38 +61,32 @@ def interval_word_count_stream(spark: SparkSession, source: str, output: str, ch
                                endpoint: str | None = None, region: str | None = None,
                                interval: str = "1 second",
                                trigger: str | None = "1 second", fmt: str = "parquet",
-                               glob: str | None = None, **source_options):
+                               glob: str | None = None, state_partitions: int | None = None, **source_options):
     """Count space-separated words per arrival interval, continuously.
 
-    A micro-batch counts only its own records and leaves out those that an earlier one
-    has counted, looked up by key in the shards and seq ranges that the batch has. So
-    records may arrive in any order and any time late. Counts and keys go to the batch's own
-    folders, which a retried batch rewrites; ``current_interval_counts`` adds them up.
+    A micro-batch counts only its own records, less those whose key an earlier one had. So
+    records may arrive in any order and any time late. The keys are the query's state, on disk:
+    a batch looks up as many as it has records, however long the stream has run. (Sequence
+    numbers have gaps, so seen keys can't be kept as a few ranges.) Counts go to the batch's
+    own folder, which a retried batch rewrites; ``current_interval_counts`` adds them up.
     ``endpoint`` and ``region`` pass through to a stream connector when ``fmt`` names one.
     """
     if endpoint:
         source_options.setdefault("endpointUrl", endpoint)
     if region:
         source_options.setdefault("regionName", region)
-    df = record_stream(spark, source, glob=glob, fmt=fmt, **source_options)
+    records = record_stream(spark, source, glob=glob, fmt=fmt, **source_options).where(F.col("stream") == stream_name)
+    texts = records.dropDuplicates(RECORD_KEY).select("arrival_ts", record_text("data").alias("text")).where(F.col("text").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("stream") == stream_name).dropDuplicates(RECORD_KEY)
-        ranges = fresh.groupBy("shard_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
-        if batch_id:
-            counted = spark.read.schema("shard_id string, seq long, batch_id long").parquet(f"{output}/keys").where(F.col("batch_id") < batch_id)
-            near = counted.join(ranges, "shard_id").where(F.col("seq").between(F.col("low"), F.col("high"))).select("shard_id", "seq")
-            fresh = fresh.join(near, ["shard_id", "seq"], "left_anti")
-        texts = fresh.select("arrival_ts", record_text("data").alias("text")).where(F.col("text").isNotNull())
-        words = texts.select(F.window("arrival_ts", interval).start.alias("window_start"), F.explode(split_space("text")).alias("word"))
+        words = batch.select(F.window("arrival_ts", interval).start.alias("window_start"), F.explode(split_space("text")).alias("word"))
         counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
-        counts.write.mode("overwrite").parquet(batch_folder(f"{output}/counts", batch_id))
-        fresh.select("shard_id", "seq").write.mode("overwrite").parquet(batch_folder(f"{output}/keys", batch_id))
+        counts.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    return run_stream(df, sink, checkpoint, trigger)
+    return run_stream(texts, sink, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def current_interval_counts(spark: SparkSession, output: str) -> DataFrame:
     """The count per (window_start, word) over all micro-batches of an interval word count."""
-    counts = spark.read.parquet(f"{output}/counts")
+    counts = spark.read.parquet(output)
     return counts.groupBy("window_start", "word").agg(F.sum("count").alias("count"))

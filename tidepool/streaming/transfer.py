@@ -1,13 +1,16 @@
 """The capture-stream consumer as a stateful stream.
 
-State is kept per (stream, shard_id): the last seq processed and the open frame
-(header fields, counts, the bytes received so far). Records of a shard reach the
-state function in any chunking, so each call gathers and sorts its rows by seq,
-ignores seqs at or below the saved one (redeliveries), and walks them with the
-framing rules of the batch consumer. Closed frames are emitted as they close;
-every call also emits one provisional row describing the shard's open frame (or
-that none is open), so the result of a drained stream reports a frame still open
-at the end as incomplete, exactly as the batch consumer does.
+State is kept per (stream, shard_id): the last seq processed, the open frame's header
+fields and counts, and a list of the byte pieces received for it, one per micro-batch.
+A micro-batch only adds its own piece; the pieces are read when the frame is full. So
+what a batch writes to state follows the batch, not the size of the open frame.
+
+Records of a shard reach the processor in any order, so each call gathers and sorts its
+rows by seq, ignores seqs at or below the saved one (redeliveries), and walks them with
+the framing rules of the batch consumer. Closed frames are emitted as they close; every
+call also emits one provisional row describing the shard's open frame (or that none is
+open), so the result of a drained stream reports a frame still open at the end as
+incomplete, exactly as the batch consumer does.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators.transfer import CAPTURE_STREAM, mark_accepted
 from ..schemas import VERIFIED_COLUMNS
-from .runner import batch_folder, record_stream, run_stream
+from .runner import batch_folder, computed_once, record_stream, run_stream
 
 _I64_MAX = (1 << 63) - 1
 
@@ -45,15 +48,15 @@ FRAME_OUT = T.StructType([
     T.StructField("open", T.BooleanType()),
 ])
 
-STATE = T.StructType([
+SHARD_STATE = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("attempt", T.LongType()),
     T.StructField("snapshot_id", T.StringType()),
     T.StructField("segments_expected", T.LongType()),
     T.StructField("checksum_expected", T.StringType()),
     T.StructField("header", T.StringType()),
-    T.StructField("received", T.LongType()),
-    T.StructField("payload", T.BinaryType()),
+    T.StructField("segments_received", T.LongType()),
+    T.StructField("bytes_received", T.LongType()),
 ])
 
 
@@ -90,82 +93,90 @@ def parse_header(data: bytes):
             "header": bytes(data).decode("utf-8")}
 
 
-def _frame_row(stream, shard, st, status, actual, provisional=False, is_open=False):
-    return {
-        "stream": stream, "shard_id": shard, "attempt": st["attempt"], "snapshot_id": st["snapshot_id"],
-        "segments_expected": st["segments_expected"], "segments_received": st["received"],
-        "bytes_received": len(st["payload"]), "checksum_expected": st["checksum_expected"],
-        "checksum_actual": actual, "status": status, "header": st["header"],
-        "payload": st["payload"] if status == "complete" else None,
-        "provisional": provisional, "open": is_open,
-    }
-
-
-def make_shard_consumer(timeout_ms: int | None = None):
-    """The state function for ``applyInPandasWithState``; ``timeout_ms`` closes long-open frames."""
-
-    def consume(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield _consume_shard(key, batches, state, timeout_ms)
-
-    return consume
-
-
-def _consume_shard(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int | None) -> pd.DataFrame:
-    stream, shard = key
-    if state.exists:
-        (last_seq, attempt, sid, n, ck, header, received, payload) = state.get
-        st = None if attempt is None else {"attempt": attempt, "snapshot_id": sid, "segments_expected": n,
-                                           "checksum_expected": ck, "header": header, "received": received,
-                                           "payload": bytes(payload or b"")}
-    else:
-        last_seq, st = None, None
-    out = []
-    if state.hasTimedOut:
-        if st is not None:
-            out.append(_frame_row(stream, shard, st, "incomplete", None))
-            st = None
-    else:
-        frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames).sort_values("seq").drop_duplicates("seq") if frames else None
-        if rows is not None:
-            if last_seq is not None:
-                rows = rows[rows["seq"] > last_seq]
-            for seq, data in zip(rows["seq"].tolist(), rows["data"].tolist()):
-                data = bytes(data)
-                if st is None:
-                    h = parse_header(data)
-                    if h is not None:
-                        st = {"attempt": int(seq), "snapshot_id": h["snapshot_id"], "segments_expected": h["segments"],
-                              "checksum_expected": h["checksum"], "header": h["header"], "received": 0,
-                              "payload": b""}
-                else:
-                    st["received"] += 1
-                    st["payload"] += data
-                    if st["received"] == st["segments_expected"]:
-                        actual = hashlib.sha256(st["payload"]).hexdigest()
-                        status = "complete" if actual == st["checksum_expected"] else "checksum_failure"
-                        out.append(_frame_row(stream, shard, st, status, actual))
-                        st = None
-                last_seq = int(seq)
-    # The provisional row: the open frame as it would be reported if the input ended now.
-    if st is not None:
-        out.append(_frame_row(stream, shard, st, "incomplete", None, provisional=True, is_open=True))
-    else:
-        out.append({**{f.name: None for f in FRAME_OUT.fields}, "stream": stream, "shard_id": shard,
-                    "provisional": True, "open": False})
-    state.update((last_seq, None if st is None else st["attempt"], None if st is None else st["snapshot_id"],
-                  None if st is None else st["segments_expected"], None if st is None else st["checksum_expected"],
-                  None if st is None else st["header"], None if st is None else st["received"],
-                  None if st is None else st["payload"]))
-    if timeout_ms and st is not None:
-        state.setTimeoutDuration(timeout_ms)
+def _output(rows: list[dict]) -> pd.DataFrame:
     # Nullable integers: a plain column with a null would turn into doubles and round large seqs.
     return pd.DataFrame({
-        f.name: pd.array([r[f.name] for r in out], dtype="Int64") if f.dataType.typeName() == "long"
-        else pd.Series([r[f.name] for r in out], dtype=object) for f in FRAME_OUT.fields
+        f.name: pd.array([r.get(f.name) for r in rows], dtype="Int64") if f.dataType.typeName() == "long"
+        else pd.Series([r.get(f.name) for r in rows], dtype=object) for f in FRAME_OUT.fields
     })
 
 
+class ShardConsumer(StatefulProcessor):
+    """Walks one shard's records; ``timeout_ms`` closes a frame that gets no record for that long."""
+
+    def __init__(self, timeout_ms: int | None = None):
+        self.timeout_ms = timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.shard = handle.getValueState("shard", SHARD_STATE)
+        self.pieces = handle.getListState("pieces", "piece binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        last_seq, frame = self._load()
+        batch = pd.concat(list(rows)).sort_values("seq").drop_duplicates("seq")
+        if last_seq is not None:
+            batch = batch[batch["seq"] > last_seq]
+        closed, piece = [], []
+        for seq, data in zip(batch["seq"].tolist(), batch["data"].tolist()):
+            last_seq = seq
+            if frame is None:
+                header = parse_header(data)
+                if header is not None:
+                    frame = {"attempt": seq, "snapshot_id": header["snapshot_id"], "segments_expected": header["segments"],
+                             "checksum_expected": header["checksum"], "header": header["header"],
+                             "segments_received": 0, "bytes_received": 0}
+                continue
+            piece.append(data)
+            frame["segments_received"] += 1
+            frame["bytes_received"] += len(data)
+            if frame["segments_received"] == frame["segments_expected"]:
+                closed.append(self._verify(frame, piece))
+                frame, piece = None, []
+        if piece:
+            self.pieces.appendValue((b"".join(piece),))
+        self._save(last_seq, frame)
+        if self.timeout_ms:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            if frame is not None:
+                self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms)
+        yield self._report(key, closed, frame)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last_seq, frame = self._load()
+        if frame is not None:
+            self.pieces.clear()
+            self._save(last_seq, None)
+            yield self._report(key, [{**frame, "status": "incomplete"}], None)
+
+    def _load(self) -> tuple[int | None, dict | None]:
+        """The last seq processed and the open frame."""
+        if not self.shard.exists():
+            return None, None
+        saved = dict(zip(SHARD_STATE.names, self.shard.get()))
+        last_seq = saved.pop("last_seq")
+        return last_seq, saved if saved["attempt"] is not None else None
+
+    def _save(self, last_seq: int | None, frame: dict | None) -> None:
+        self.shard.update((last_seq, *((frame or {}).get(name) for name in SHARD_STATE.names[1:])))
+
+    def _verify(self, frame: dict, last_piece: list[bytes]) -> dict:
+        """The full frame with its payload, made of the pieces in state and the last one."""
+        payload = b"".join([*(bytes(p) for (p,) in self.pieces.get()), *last_piece])
+        self.pieces.clear()
+        checksum = hashlib.sha256(payload).hexdigest()
+        if checksum != frame["checksum_expected"]:
+            return {**frame, "checksum_actual": checksum, "status": "checksum_failure"}
+        return {**frame, "checksum_actual": checksum, "status": "complete", "payload": payload}
+
+    def _report(self, key, closed: list[dict], frame: dict | None) -> pd.DataFrame:
+        """Closed frames, then the open one as it would be reported if the input ended now."""
+        last = {**(frame or {}), "status": "incomplete" if frame else None, "provisional": True, "open": frame is not None}
+        shard = dict(zip(("stream", "shard_id"), key))
+        return _output([{"provisional": False, "open": False, **row, **shard} for row in [*closed, last]])
+
+
 def _duration_ms(text: str) -> int:
     """'90 seconds', '10 minutes', '1 hour' as milliseconds."""
     amount, unit = text.split()
@@ -176,7 +187,8 @@ def _duration_ms(text: str) -> int:
 def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                     app_name: str = "snapshot-consumer", stream: str = CAPTURE_STREAM,
                     trigger: str | None = "1 second", timeout: str | None = None,
-                    payload_folder: str | None = None, glob: str | None = None, **source_options):
+                    payload_folder: str | None = None, glob: str | None = None,
+                    state_partitions: int | None = None, **source_options):
     """Run the capture-stream consumer continuously.
 
     Frames closed in a micro-batch go to ``output/frames``, those of them that failed or
@@ -194,11 +206,8 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
     ship_package(spark)
     records = record_stream(spark, source, glob=glob, **source_options).where(F.col("stream") == stream)
     keyed = records.select("stream", "shard_id", "seq", "data")
-    fn = make_shard_consumer(_duration_ms(timeout) if timeout else None)
-    frames = keyed.groupBy("stream", "shard_id").applyInPandasWithState(
-        fn, FRAME_OUT, STATE, "append",
-        GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout,
-    )
+    frames = keyed.groupBy("stream", "shard_id").transformWithStateInPandas(
+        ShardConsumer(_duration_ms(timeout) if timeout else None), FRAME_OUT, "append", "processingTime" if timeout else "none")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("*", F.lit(batch_id).cast("long").alias("batch_id"))
@@ -220,7 +229,7 @@ def transfer_stream(spark: SparkSession, source: str, output: str, checkpoint: s
             write_snapshot_files(done.select("snapshot_id", "header", "payload",
                                              is_safe_id("snapshot_id").alias("safe")), payload_folder)
 
-    return run_stream(frames, sink, checkpoint, trigger)
+    return run_stream(frames, computed_once(sink), checkpoint, trigger, state_partitions=state_partitions)
 
 
 def stream_result(spark: SparkSession, output: str, with_payload: bool = False) -> DataFrame:
