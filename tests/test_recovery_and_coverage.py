@@ -8,11 +8,12 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tidepool.operators import recovery
-from tidepool.operators.coverage import merge_intervals, signal_coverage
+from tidepool.operators.coverage import FRAME_KEY, merge_intervals, recording_parts, signal_coverage
 from tidepool.operators.feeds import price_bars
 from tidepool.operators.recovery import recover_snapshots
 from tidepool.operators.transfer import consume_frames
 from tidepool.schemas import RECORD
+from tidepool.sinks.recordings import write_recordings
 
 START = datetime(2026, 3, 5, tzinfo=timezone.utc)
 
@@ -103,6 +104,29 @@ def test_recordings_of_senders(spark):
     ]
 
 
+@pytest.mark.parametrize("bucket_rows", [2, 1000])
+def test_recordings_become_files_once(spark, tmp_path, bucket_rows):
+    # Eight bytes cover one second. Made-up snapshots: (id, start, bytes)
+    sent = [("a", 10.0, b"a" * 8), ("b", 11.000001, b"b" * 8), ("again", 11.000001, b"c" * 8), ("short", 11.000001, b"d" * 4), ("e", 12.0, b"e" * 16),
+            ("inside", 13.0, b"f" * 8), ("g", 14.0, b"g" * 2), ("h", 14.250002, b"h" * 8)]
+    records = record_table(spark, {("rf-snapshots", "1"): [
+        x for name, at, part in sent for x in (header(name, [part], timestamp=at, sample_rate=4, format="cs16"), part)]})
+    frames = consume_frames(records)
+    parts = recording_parts(frames, records, bucket_rows).join(frames.select(*FRAME_KEY, "payload"), FRAME_KEY).checkpoint()
+    folder = tmp_path / "recordings"
+    wanted = {(10.0, 14.0, 3): b"a" * 8 + b"b" * 8 + b"e" * 16, (13.0, 14.25, 2): b"f" * 8 + b"g" * 2, (14.250002, 15.250002, 1): b"h" * 8}
+    files = []
+    for _ in range(2):
+        found = write_recordings(parts, str(folder)).selectExpr("unix_micros(start_time) s", "unix_micros(end_time) e", "snapshots", "bytes", "checksum").collect()
+        assert sorted(tuple(r) for r in found) == sorted(
+            (round(s * 1e6), round(e * 1e6), n, len(data), hashlib.sha256(data).hexdigest()) for (s, e, n), data in wanted.items())
+        files.append({f.name: (f.stat().st_mtime_ns, f.stat().st_ino) for f in folder.iterdir() if not f.name.endswith(".crc")})
+    assert files[0] == files[1] and len(files[0]) == 6
+    assert {f.read_bytes() for f in folder.glob("*.iq")} == set(wanted.values())
+    described = [json.loads(f.read_text()) for f in folder.glob("*.json")]
+    assert {(d["sender"], d["format"], d["sample_rate"], d["file_start"]) for d in described} == {("node-1", "cs16", 4, round(s * 1e6)) for s, _, _ in wanted}
+
+
 def test_price_bars(spark):
     history = [("A", 3600, 5.0), ("A", 3700, 9.0), ("A", 7199, 2.0), ("A", 7200, 3.0), ("A", 90_000, 4.0), ("a", 0, 1.0), ("A", 90_001, None),
                ("A", 90_002, float("nan")), ("A", 90_003, float("inf")), ("A", -1, 1.0), ("A", 253402300800, 1.0)]

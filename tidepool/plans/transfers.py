@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import transfer as ops
+from ..operators.coverage import FRAME_KEY, recording_parts
 from ..operators.coverage import signal_coverage as sender_coverage
 from ..operators.framing import record_candidates
 from ..schemas import RECORD_KEY
-from ..session import work_path
+from ..session import stage, work_path
+from ..sinks.recordings import write_recordings
 from ..sources.tables import read_table
 from .runs import recover_and_store, repair_and_store
 
@@ -48,6 +50,13 @@ def signal_coverage(spark: SparkSession, base: str) -> DataFrame:
     return sender_coverage(_frames(spark, base, with_payload=False), _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
 
 
+def recording_files(spark: SparkSession, base: str) -> DataFrame:
+    """The continuous capture files that senders cut into snapshots, put together again and written as files."""
+    frames = stage(_frames(spark, base).where("accepted"))
+    parts = recording_parts(frames, _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
+    return stage(write_recordings(parts.join(frames.select(*FRAME_KEY, "payload"), FRAME_KEY), work_path(spark, "recordings")))
+
+
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Frames not accepted, and accepted ones with unsafe ids, with the reason."""
     return ops.snapshot_rejects(_frames(spark, base, with_payload=False))
