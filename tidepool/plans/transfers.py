@@ -9,6 +9,7 @@ from ..operators import transfer as ops
 from ..operators.coverage import FRAME_KEY, recording_parts
 from ..operators.coverage import signal_coverage as sender_coverage
 from ..operators.framing import record_candidates
+from ..operators.spectrum import signal_spectrum as sender_spectrum
 from ..schemas import RECORD_KEY
 from ..session import stage, work_path
 from ..sinks.recordings import write_recordings
@@ -50,11 +51,20 @@ def signal_coverage(spark: SparkSession, base: str) -> DataFrame:
     return sender_coverage(_frames(spark, base, with_payload=False), _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
 
 
-def recording_files(spark: SparkSession, base: str) -> DataFrame:
-    """The continuous capture files that senders cut into snapshots, put together again and written as files."""
+def _recording_parts(spark, base) -> DataFrame:
     frames = stage(_frames(spark, base).where("accepted"))
     parts = recording_parts(frames, _records(spark, base).where(F.col("stream") == ops.CAPTURE_STREAM))
-    return stage(write_recordings(parts.join(frames.select(*FRAME_KEY, "payload"), FRAME_KEY), work_path(spark, "recordings")))
+    return parts.join(frames.select(*FRAME_KEY, "payload"), FRAME_KEY)
+
+
+def recording_files(spark: SparkSession, base: str) -> DataFrame:
+    """The continuous capture files that senders cut into snapshots, put together again and written as files."""
+    return stage(write_recordings(_recording_parts(spark, base), work_path(spark, "recordings")))
+
+
+def signal_spectrum(spark: SparkSession, base: str, size: int = 256) -> DataFrame:
+    """Which frequencies each sender's signal occupies, hour by hour."""
+    return sender_spectrum(_recording_parts(spark, base), size)
 
 
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
