@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .components import connected_components
-from .frames import map_batches, map_groups, staged
+from .frames import give_back, map_batches, map_groups, staged
 from .tallies import BLOCK_ENTRIES, ENTRY_FIELDS, add_up, collect_entries, deal_out, first_uid, part_count, sums_by_document
 from .words import SPACED, split_words, text_slices, windows
 
@@ -73,16 +73,27 @@ def _count_sharing(documents: DataFrame, key: str, text: str, size: int, percent
         held: list[np.ndarray] = []
         classes: set = set()
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal uid
+        def counted() -> tuple[np.ndarray, pa.Table]:
+            """Per row how many n-grams other rows of the block have too, and the block's different n-grams dealt out."""
+            owners = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in held])
             tokens = np.concatenate([np.zeros(0, np.uint64), *held])
-            owners = np.repeat(np.arange(len(rows)), [len(x) for x in held])
+            held.clear()
             order = np.argsort(tokens, kind="stable")
             tokens, owners = tokens[order], owners[order]
-            first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, np.int64)
-            times = np.diff(np.append(first, len(tokens)))
-            here = np.bincount(owners[np.repeat(times, times) > 1], minlength=len(rows))
-            dealt = deal_out(parts, uid, tokens[first], np.where(times > 1, -1, owners[first]), np.zeros(len(first)), np.uint32)
+            del order
+            first = np.ones(len(tokens), bool)
+            first[1:] = tokens[1:] != tokens[:-1]
+            alone = first.copy()
+            alone[:-1] &= first[1:]
+            here = np.bincount(owners[~alone], minlength=len(rows))
+            owners[~alone] = -1
+            tokens, owners = tokens[first], owners[first]
+            return here, deal_out(parts, uid, tokens, owners, np.broadcast_to(np.int32(0), len(tokens)), np.uint32)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal uid
+            here, dealt = counted()
+            give_back()
             kinds = {"key": key_kind, "class": pa.int64(), "n": pa.int64(), "balance": pa.float64(), "block": pa.int64()}
             columns = {"part": (np.arange(len(rows)) % parts).astype(np.int32), "uid": uid + np.arange(len(rows))}
             own = pa.table(columns | {n: pa.nulls(len(rows), pa.binary()) for n in ("owners", "tokens", "amounts")} | {
@@ -92,9 +103,9 @@ def _count_sharing(documents: DataFrame, key: str, text: str, size: int, percent
             })
             for name, t in kinds.items():
                 dealt = dealt.append_column(name, pa.nulls(len(dealt), t))
-            yield from pa.concat_tables([own, dealt]).combine_chunks().to_batches()
+            yield from pa.concat_tables([own, dealt]).to_batches()
             uid += len(rows)
-            for x in (keys, rows, held):
+            for x in (keys, rows):
                 x.clear()
             classes.clear()
 

@@ -7,6 +7,7 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -25,10 +26,53 @@ END_ID = 2
 #: Distinct pieces of words whose ids a worker remembers, and bytes of text that it handles at a time.
 REMEMBERED_WORDS = 1_200_000
 BLOCK_BYTES = 1 << 21
+#: Of the remembered pieces, how many are kept ready for use, and pieces given to the tokenizer at a time.
+READY_WORDS = 1 << 18
+BATCH_WORDS = 1 << 12
 
 _BEFORE_MARK = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,;:!?$%&*#)])")
 
 
+class PieceStore:
+    """Ids of many pieces of words, in a third of the memory of a dictionary.
+
+    Piece, space and ids follow each other in one buffer; sorted hashes tell where. The
+    piece itself is compared too, so equal hashes do no harm.
+    """
+
+    def __init__(self):
+        self.data = bytearray()
+        self.hashes, self.starts, self.ends = (np.zeros(0, np.int64) for _ in range(3))
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def add(self, found: dict[bytes, bytes]) -> None:
+        hashes = np.fromiter(map(hash, found), np.int64, len(found))
+        ends = len(self.data) + np.cumsum(np.fromiter((len(w) + 1 + len(ids) for w, ids in found.items()), np.int64, len(found)))
+        starts = np.append(len(self.data), ends)[:-1]
+        self.data += b"".join(x for w, ids in found.items() for x in (w, b" ", ids))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes, self.starts, self.ends = (
+            np.insert(old, at, new[order]) for old, new in ((self.hashes, hashes), (self.starts, starts), (self.ends, ends))
+        )
+
+    def find(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Those of ``words`` that are stored, with their ids."""
+        if not len(self):
+            return {}
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self) - 1)
+        same = np.flatnonzero(self.hashes[at] == hashes)
+        out = {}
+        for i, start, end in zip(same.tolist(), self.starts[at[same]].tolist(), self.ends[at[same]].tolist()):
+            word, entry = words[i], bytes(self.data[start:end])
+            if entry.startswith(word + b" "):
+                out[word] = entry[len(word) + 1 :]
+        return out
+
+
 class WordEncoder:
     """Ids of texts, as little-endian 32-bit numbers, for a lower-casing tokenizer of words.
 
@@ -42,17 +86,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.store = PieceStore()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         # Names of special tokens, as in <|this|>, keep their case.
         words = [_BEFORE_MARK.sub(b" ", x if b"<|" in x else x.lower()).split() for x in texts]
         missing = set().union(*words).difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) + len(missing) > READY_WORDS:
+            self.known = {}
             missing = set().union(*words)
-        missing = list(missing)
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(missing, (e.ids for e in found)))
+        self.known.update(self.store.find(list(missing)))
+        new, made = list(missing.difference(self.known)), {}
+        for i in range(0, len(new), BATCH_WORDS):
+            part = new[i : i + BATCH_WORDS]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            made.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, (e.ids for e in found)))
+        self.known.update(made)
+        if len(self.store) + len(made) > REMEMBERED_WORDS:
+            self.store = PieceStore()
+        self.store.add(made)
         get = self.known.__getitem__
         for own in words:
             yield b"".join(map(get, own))
@@ -178,6 +230,7 @@ def pack_documents(
                 if rows:
                     yield batch_of(rows)
                 first = last
+            del batch, texts  # or they would stay while the next batch comes in
         if rows := list(packer.finish()):
             yield batch_of(rows)
 

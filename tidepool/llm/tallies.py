@@ -39,27 +39,31 @@ def deal_out(parts: int, uid: int, tokens: np.ndarray, owners: np.ndarray, amoun
 
     ``kind`` is ``uint32`` where the upper half of a token is enough to tell it apart.
     """
-    part = ((tokens & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)
+    part = tokens & np.uint64(0xFFFFFFFF)
+    part *= np.uint64(parts)
+    part >>= np.uint64(32)
+    part = part.astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
-    part, tokens, owners, amounts = part[order], tokens[order], owners[order].astype(np.int32), amounts[order].astype(np.int32)
-    if kind == np.uint32:
-        tokens = (tokens >> np.uint64(32)).astype(np.uint32)
-    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
-    cut = [slice(a, b) for a, b in zip(first, np.append(first[1:], len(part)))]
+    sizes = np.bincount(part, minlength=parts)
+    found = np.flatnonzero(sizes)
+    # Entries are put in order range by range, so that no second copy of them all is needed.
+    cut = np.split(order, np.cumsum(sizes[found])[:-1]) if len(found) else []
+    upper = (lambda x: x >> np.uint64(32)) if kind == np.uint32 else (lambda x: x)
     return pa.table({
-        "part": pa.array(part[first].astype(np.int32)), "uid": pa.array(np.full(len(first), uid, np.int64)),
-        "owners": pa.array([owners[c].tobytes() for c in cut], pa.binary()),
-        "tokens": pa.array([tokens[c].tobytes() for c in cut], pa.binary()),
-        "amounts": pa.array([amounts[c].tobytes() for c in cut], pa.binary()),
+        "part": pa.array(found.astype(np.int32)), "uid": pa.array(np.full(len(found), uid, np.int64)),
+        "owners": pa.array([owners[c].astype(np.int32).tobytes() for c in cut], pa.binary()),
+        "tokens": pa.array([upper(tokens[c]).astype(kind).tobytes() for c in cut], pa.binary()),
+        "amounts": pa.array([amounts[c].astype(np.int32).tobytes() for c in cut], pa.binary()),
     })
 
 
 def collect_entries(rows: pa.Table, kind=np.uint64) -> tuple[np.ndarray, ...]:
     """All entries of a range, sorted by token: index of the token, document, amount; and the number of tokens."""
-    read = lambda name, t: np.frombuffer(b"".join(rows.column(name).to_pylist()), t)
+    read = lambda name, t: np.frombuffer(b"".join(x.as_buffer() for x in rows.column(name)), t)
     tokens, owners, amounts = read("tokens", kind), read("owners", np.int32), read("amounts", np.int32)
-    uids = np.repeat(np.asarray(rows.column("uid").to_pylist(), np.int64), [len(x) // 4 for x in rows.column("owners").to_pylist()])
-    documents = np.where(owners < 0, -1, uids + owners)
+    documents = np.repeat(np.asarray(rows.column("uid").to_pylist(), np.int64), [x.as_buffer().size // 4 for x in rows.column("owners")])
+    documents += owners
+    documents[owners < 0] = -1
     order = np.argsort(tokens, kind="stable")
     tokens = tokens[order]
     index = np.cumsum(np.r_[False, tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, np.int64)
