@@ -89,6 +89,24 @@ def test_merged_intervals_equal_a_sweep(spark, bucket_rows):
             assert sorted((r.start, r.end, r.snapshots, r.bytes, r.gap) for r in found if r.g == name) == sweep(own)
 
 
+def counted_rows(df):
+    """``df`` and an accumulator of the rows that were worked out for it."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows
+
+
+def test_intervals_are_worked_out_once(spark):
+    intervals, rows = counted_rows(spark.createDataFrame([("a", 0, 5, 1), ("a", 3, 9, 1), ("a", 20, 21, 1), ("b", 0, 1, 1)], "g string, start long, end long, bytes long"))
+    assert merge_intervals(intervals, ["g"], bucket_rows=2).count() == 3
+    assert rows.value == 4
+
+
 def test_recordings_of_senders(spark):
     meta = {"sample_rate": 4, "format": "cs16"}
     frames = []

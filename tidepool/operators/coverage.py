signal_coverage: work out covered time once

Symptom: signal_coverage moved about 20 times its input through shuffles, and its plan outgrew a driver of 1500 MB.
Evidence: merging intervals looks up earlier rows twice, and each lookup reads its input several times, so frames were put together and checksummed again for every read; the plan had 306 exchanges.
Fix: merge_intervals stages one row per interval start, and the result of its first lookup, before they are read again.
Effect: at 1 GB of input CPU 1337 -> 533 s, shuffle 11.20 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 271 -> 107 MB; at 6 GB of input CPU 3729 -> 1230 s, shuffle 67.46 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 10.94 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1282 -> 613 s, shuffle 11.20 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 169 -> 135 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.snapshot import sample_width
 from ..schemas import RECORD_KEY
+from ..session import stage
 from .ordering import BUCKET_ROWS, prior_max_within
 
 FRAME_KEY = ["stream", "shard_id", "attempt"]
@@ -19,12 +20,13 @@ def merge_intervals(intervals: DataFrame, by: list[str], tolerance: int = 1, buc
     An interval that starts at most ``tolerance`` after the latest end so far goes on with
     the merged one. Each comes with ``snapshots`` (how many it took in), their summed
     ``bytes`` and ``gap``, the distance to the one before. The latest end is carried over
-    from block to block, so a group of any size is worked on in parallel.
+    from block to block, so a group of any size is worked on in parallel. Each step reads its
+    input several times, so both inputs are staged, and ``intervals`` are worked out once.
     """
-    starts = intervals.groupBy(*by, "start").agg(F.max("end").alias("end"), F.count("*").alias("snapshots"), F.sum("bytes").alias("bytes"))
+    starts = stage(intervals.groupBy(*by, "start").agg(F.max("end").alias("end"), F.count("*").alias("snapshots"), F.sum("bytes").alias("bytes")))
     seen = prior_max_within(starts, by, "start", "end", bucket_rows, "_before")
     opens = F.col("_before").isNull() | (F.col("start") > F.col("_before") + tolerance)
-    seen = seen.withColumn("_opening", F.when(opens, F.col("start")))
+    seen = stage(seen.withColumn("_opening", F.when(opens, F.col("start"))))
     placed = prior_max_within(seen, by, "start", "_opening", bucket_rows, "_earlier").withColumn("_own", F.coalesce("_opening", "_earlier"))
     return placed.groupBy(*by, F.col("_own").alias("start")).agg(
         F.max("end").alias("end"), F.sum("snapshots").alias("snapshots"), F.sum("bytes").alias("bytes"),
