@@ -152,3 +152,10 @@ def test_price_bars(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("A", 3600, 5.0, 9.0, 2.0, 2.0, 3, None), ("A", 7200, 3.0, 3.0, 3.0, 3.0, 1, 2.0), ("A", 90_000, 4.0, 4.0, 4.0, 4.0, 1, 3.0), ("a", 0, 1.0, 1.0, 1.0, 1.0, 1, None)
     }
+
+
+def test_price_bars_work_out_the_history_once(spark):
+    history, rows = counted_rows(spark.createDataFrame([("A", 0, 5.0), ("A", 3600, 9.0), (None, 3600, 1.0), ("B", 7200, 3.0)], "symbol string, updated long, price double"))
+    found = {(r.symbol, r.close, r.prior_close) for r in price_bars(history).collect()}
+    assert found == {("A", 5.0, None), ("A", 9.0, 5.0), ("B", 3.0, None)}
+    assert rows.value == 4

feed_price_bars: work out the price history once

Symptom: feed_price_bars moved several times its input through shuffles and parsed every feed response four times.
Evidence: the close of the bar before is found by reading the bars four times; each read parsed the responses and built the price history anew (4 Generate and 14 Exchange nodes in the plan).
Fix: price_bars stages the hourly bars before it looks up the bar before.
Effect: at 1 GB of input CPU 916 -> 397 s, shuffle 0.55 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 139 -> 77 MB; at 6 GB of input CPU 2944 -> 1109 s, shuffle 2.73 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 62 -> 69 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 724 -> 408 s, shuffle 0.56 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 105 -> 77 MB.

@@ -21,7 +21,7 @@ from ..functions.json import (
     strict_json,
     string_member,
 )
-
+from ..session import stage
 from .ordering import prior_max_within
 
 _RESPONSE_COLS = ["response_id", "endpoint", "fetched_at", "landed_at", "http_status", "body"]
@@ -143,6 +143,7 @@ def price_bars(history: DataFrame) -> DataFrame:
 
     Prices that aren't finite numbers and times outside the years 1970 to 9999 are left out.
     The bar before is carried over from block to block of hours, so a symbol's bars need not meet in one task.
+    That reads the bars several times, so they are staged, and ``history`` is worked out once.
     """
     price, seconds = F.col("price"), F.col("updated")
     usable = history.where(price.isNotNull() & ~F.isnan("price") & (F.abs("price") != float("inf")) & seconds.between(0, 253402300799))
@@ -150,7 +151,7 @@ def price_bars(history: DataFrame) -> DataFrame:
         F.min_by("price", "updated").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "updated").alias("close"),
         F.count("*").alias("updates"),
     )
-    named = prior_max_within(bars.withColumn("_bar", F.struct("_hour", "close")), ["symbol"], "_hour", "_bar", name="_before")
+    named = prior_max_within(stage(bars).withColumn("_bar", F.struct("_hour", "close")), ["symbol"], "_hour", "_bar", name="_before")
     return named.select(
         "symbol", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), "open", "high", "low", "close", "updates", F.col("_before.close").alias("prior_close")
     )
