@@ -50,6 +50,21 @@ def test_groups_equal_a_comparison_of_all_pairs(documents):
     assert len(found) == len(rows)
 
 
+def test_ngrams_of_one_group_are_not_read_again(documents, monkeypatch):
+    sizes = []
+
+    def mixed(prefixes, groups):
+        left = original(prefixes, groups)
+        sizes.append((prefixes.count(), left.count()))
+        return left
+
+    original = ngram_join._mixed_prefixes
+    monkeypatch.setattr(ngram_join, "_mixed_prefixes", mixed)
+    near_duplicate_groups(documents(corpus()))
+    (_, first), (second, fewer), (third, _) = sizes
+    assert second == first and third == fewer < first
+
+
 def test_one_document_of_each_group_stays(documents):
     rows = corpus()
     left = keep_one_of_each_group(documents(rows))

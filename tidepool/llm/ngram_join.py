@@ -299,12 +299,15 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, counts, percent: int) -> D
 
 
 def _mixed_prefixes(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Prefixes with the group of their set as ``own``, without n-grams that occur in one group only."""
+    """Prefixes with the group of their set as ``own``, without n-grams that occur in one group only.
+
+    Later groups only join these, so an n-gram left out here stays out, and they can start from what is left.
+    """
     own = F.col("id").alias("own")
     if groups is None:
         named = prefixes.select("*", own)
     else:
-        named = prefixes.join(groups.withColumnRenamed("component", "own"), "id", "left").withColumn("own", F.coalesce("own", "id"))
+        named = prefixes.drop("own").join(groups.withColumnRenamed("component", "own"), "id", "left").withColumn("own", F.coalesce("own", "id"))
     mixed = named.groupBy("token").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("token")
     return staged(named.join(mixed, "token"), "prefixes")
 
@@ -388,7 +391,8 @@ def near_duplicate_groups(
 
     groups = None
     for rank in (F.col("common"), F.xxhash64("id")):
-        stars = _star_pairs(_mixed_prefixes(prefixes, groups), rank)
+        prefixes = _mixed_prefixes(prefixes, groups)
+        stars = _star_pairs(prefixes, rank)
         links = _similar_pairs(stars, sets, counts, percent)
         groups = staged(connected_components(links if groups is None else links.union(groups.select("id", "component"))), "groups")
     mixed = _mixed_prefixes(prefixes, groups)
